@@ -105,3 +105,20 @@ def monday_of(ts: str | Column) -> Column:
 def count_where(cond: Column) -> Column:
     """Number of rows meeting ``cond`` (NULL counts as false); 0 for an empty group."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """A ``timestamp`` instant reading the wall-clock ``timestamp_ntz`` as UTC (no session time zone involved).
+
+    Structured Streaming's event-time features need instants; converting through
+    epoch microseconds keeps hours and days aligned with the wall clock.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(_EPOCH_NTZ), col(ts)))
+
+
+def instant_to_ntz(t: str | Column) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(t)), ntz(_EPOCH_NTZ))

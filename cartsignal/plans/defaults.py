@@ -24,9 +24,17 @@ def score_frame(windows=DEFAULT_WINDOWS) -> Frame:
 
 
 SQL_DIR = Path(__file__).resolve().parent
+SQL_DIRS = (SQL_DIR, SQL_DIR.parent / "streaming")
 
 
 def reference_sql(name: str) -> str | None:
-    """The SQL statement of a job's result, when the job has one."""
-    path = SQL_DIR / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    """The SQL statement of a job's result, when the job has one (beside the job's module)."""
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    return None
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))

@@ -135,3 +135,15 @@ def normalize_age(spark: SparkSession, folder: str) -> DataFrame:
 def user_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Profile codes, months registered and recent-registration flags at the cutoff."""
     return audience.user_tenure(ShopTables(spark, folder).users, train_frame())
+
+
+def incremental_enrich_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched event log built one event date per run, resumable after a stop."""
+    from cartsignal.operators import incremental
+
+    t = ShopTables(spark, folder)
+    root = fresh_dir(spark, "enriched_by_day")
+    actions, users, products, reviews = t.actions, t.users, t.products, t.reviews
+    incremental.build_by_day(spark, actions, users, products, reviews, root)
+    schema = enrich.enrich_events(actions, users, products, reviews).schema
+    return incremental.read_by_day(spark, root, schema)
