@@ -18,11 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "cartsignal", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local-mode session configured the way the library is tested."""
+def local_session(
+    app_name: str = "cartsignal", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local-mode session configured the way the library is tested.
+
+    ``spark.checkpoint.dir`` is a static setting: it can only be given when the
+    session starts, so it is passed here rather than set later.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]")
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -38,8 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or a directory set with
     ``SparkContext.setCheckpointDir``).  When unset, a local-mode session gets a
-    fresh temporary folder; any other master raises, because executors on
-    different machines could not see a local folder.
+    fresh temporary folder, registered with ``SparkContext.setCheckpointDir``
+    (the setting itself is static); any other master raises, because executors
+    on different machines could not see a local folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -53,7 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "that persist intermediate data"
             )
         root = tempfile.mkdtemp(prefix="cartsignal-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

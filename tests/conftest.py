@@ -10,6 +10,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("cartsignal-tests")
+        # a static setting: it can only be given when the session starts
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cartsignal-tests-"))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
@@ -18,8 +20,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cartsignal-tests-"))
     yield session
 
 
