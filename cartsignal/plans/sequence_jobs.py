@@ -101,18 +101,29 @@ def _item_model(t, frame, items, data, base: str):
     in_vocab = firsts.join(F.broadcast(items.select(F.col("value").alias("first_item"), "index")), "first_item")
     train = data.where(F.col("split") == "train").join(in_vocab.select("user_id", F.col("index").alias("_cls")), "user_id")
     k = items.count()
+    if train.isEmpty():
+        # no train-half buyer of a vocabulary item: every position is equally likely
+        return None
     model = models.fit_sequence_item(train.drop("label").withColumnRenamed("_cls", "label"), k)
     return models.save_model(model, f"{base}/item")
 
 
 def _best_items(model, pooled: DataFrame, items: DataFrame) -> DataFrame:
-    values = items.agg(F.sort_array(F.collect_list("value")).alias("_values"))
-    probs = models.sequence_probabilities(model, pooled)
+    """Item probabilities per user and the vocabulary item of the largest (ties to the lowest item).
+
+    The vocabulary is a top-k list (k = 100), so its values travel as one literal array.
+    """
+    vocab = [r["value"] for r in items.select("value").orderBy("value").collect()]
+    values = F.array(*[F.lit(v).cast("long") for v in vocab])
+    if model is None:
+        probs = pooled.select("user_id", F.array_repeat(F.lit(1.0 / len(vocab)), len(vocab)).alias("probs"))
+    else:
+        probs = models.sequence_probabilities(model, pooled)
     best = F.array_position("probs", F.array_max("probs"))
-    return probs.crossJoin(F.broadcast(values)).select(
+    return probs.select(
         "user_id",
         F.col("probs").alias("item_probs"),
-        F.element_at("_values", best.cast("int")).cast("long").alias("best_item"),
+        F.element_at(values, best.cast("int")).alias("best_item"),
         F.array_max("probs").alias("item_prob"),
     )
 
