@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import ACTIONS, DAYPARTS, ORDER, count_where, daypart, ratio
 from cartsignal.functions.frame import Frame, window_label
+from cartsignal.operators.joins import single_row
 from cartsignal.operators.timesplit import history
 
 COUNT_FAMILIES = ("counts", "shares", "conversions", "daypart_counts", "daypart_shares")
@@ -218,13 +219,12 @@ def pair_features(
 def ratio_to_max(features: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each column over its maximum across all rows, plus the maxima themselves.
 
-    The maxima are one global aggregate: a single row, joined back as a broadcast,
-    so the operator costs one extra aggregation pass and no shuffle of the table.
+    The maxima are one global aggregate read as a scalar subquery, so the
+    operator costs one extra aggregation pass and no shuffle of the table.
     """
-    maxima = features.agg(*[F.max(F.col(c)).cast("double").alias(f"{c}_max") for c in columns])
-    joined = features.crossJoin(F.broadcast(maxima))
-    return joined.select(
+    maxima = single_row(features.agg(*[F.max(F.col(c)).cast("double").alias(f"{c}_max") for c in columns]))
+    return features.select(
         *keys,
-        *[ratio(c, f"{c}_max").alias(f"{c}_to_max") for c in columns],
-        *[F.col(f"{c}_max") for c in columns],
+        *[ratio(c, maxima[f"{c}_max"]).alias(f"{c}_to_max") for c in columns],
+        *[maxima[f"{c}_max"].alias(f"{c}_max") for c in columns],
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that the library ships to every executor.  A few
@@ -21,6 +21,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def single_row(df: DataFrame) -> Column:
+    """The one row of a global aggregate as a struct column, evaluated once as a scalar subquery.
+
+    ``table.select(col / single_row(totals)["n"])`` is the DataFrame form of
+    ``SELECT col / (SELECT sum(...) FROM ...)``: the aggregate runs once, its row
+    is inlined into the projection, and the table is neither shuffled nor joined.
+    """
+    return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("_row")).scalar()
+
+
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame, key: str | list[str] = "user_id") -> DataFrame:
     """Rows of ``df`` whose key occurs in ``cohort``; a key repeated in the cohort does not repeat rows."""
     keys = [key] if isinstance(key, str) else list(key)

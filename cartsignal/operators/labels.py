@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import ORDER, count_where
 from cartsignal.functions.frame import Frame
+from cartsignal.operators.joins import single_row
 from cartsignal.operators.timesplit import history, label_window
 
 
@@ -112,18 +113,18 @@ def one_hot(position: F.Column, size: F.Column) -> F.Column:
 def first_order_labels(actions: DataFrame, frame: Frame, target: int, vocab: DataFrame) -> DataFrame:
     """Per history user: first target item ordered in the label window (−1 if none) and its one-hot.
 
-    ``vocab`` is a (value, index) frame of bounded size; it is broadcast together
-    with its size, so no list passes through the Spark driver.
+    ``vocab`` is a (value, index) frame of bounded size; it is broadcast, and its
+    size is read as a scalar subquery.
     """
     users = history_users(actions, frame)
     firsts = first_orders(actions, frame, target)
-    size = vocab.agg(F.count(F.lit(1)).alias("_k"))
+    size = single_row(vocab.agg(F.count(F.lit(1)).alias("_k")))["_k"]
     positions = vocab.select(F.col("value").alias("first_item"), F.col("index").alias("_pos"))
     return (
         users.join(firsts, "user_id", "left")
         .withColumn("first_item", F.coalesce(F.col("first_item"), F.lit(-1)).cast("long"))
         .join(F.broadcast(positions), "first_item", "left")
-        .crossJoin(F.broadcast(size))
+        .withColumn("_k", size)
         .select("user_id", "first_item", one_hot(F.col("_pos"), F.col("_k")).alias("one_hot"))
     )
 

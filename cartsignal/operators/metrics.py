@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import count_where, ratio
+from cartsignal.operators.joins import single_row
 
 
 def f_measure(p: Column, r: Column, beta2: float) -> Column:
@@ -104,10 +105,12 @@ def descending_cumsum(df: DataFrame, key: str, columns: Sequence[str], buckets:
     totals (``buckets`` rows) are broadcast back as offsets.
     """
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, fractions, 10_000).alias("_bounds"))
-    b = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda x: x > F.col(key)))
-    ).drop("_bounds")
+    bounds = single_row(df.agg(F.percentile_approx(key, fractions, 10_000).alias("_bounds")))["_bounds"]
+    b = (
+        df.withColumn("_bounds", bounds)
+        .withColumn("_bucket", F.size(F.filter("_bounds", lambda x: x > F.col(key))))
+        .drop("_bounds")
+    )
     totals = b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
     order = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -129,34 +132,34 @@ def _class_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """True and false positives and their rates at every distinct score ``t`` (predicted: score >= t)."""
     per = _class_counts(df, score, label)
-    totals = per.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    totals = single_row(per.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")))
     cum = descending_cumsum(per, "threshold", ["pos", "neg"])
-    return cum.crossJoin(F.broadcast(totals)).select(
+    return cum.select(
         "threshold",
         F.col("cum_pos").alias("tp"),
         F.col("cum_neg").alias("fp"),
-        ratio("cum_pos", "_P").alias("tpr"),
-        ratio("cum_neg", "_N").alias("fpr"),
+        ratio("cum_pos", totals["_P"]).alias("tpr"),
+        ratio("cum_neg", totals["_N"]).alias("fpr"),
     )
 
 
 def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact AUC: P(positive scores above negative), ties worth one half; NULL with an empty class."""
     per = _class_counts(df, score, label)
-    totals = per.agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
-        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
+    totals = single_row(
+        per.agg(
+            F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+            F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
+        )
     )
     cum = descending_cumsum(per, "threshold", ["pos", "neg"])
     # negatives strictly below a score = all negatives - negatives at or above it
-    below = F.col("negatives") - F.col("cum_neg")
-    weight = cum.crossJoin(F.broadcast(totals)).agg(
-        F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("_w")
-    )
-    return weight.crossJoin(totals).select(
-        F.try_divide(F.col("_w"), (F.col("positives") * F.col("negatives")).cast("double")).alias("auc"),
-        "positives",
-        "negatives",
+    below = totals["negatives"] - F.col("cum_neg")
+    weight = cum.agg(F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("_w"))
+    return weight.select(
+        F.try_divide(F.col("_w"), (totals["positives"] * totals["negatives"]).cast("double")).alias("auc"),
+        totals["positives"].alias("positives"),
+        totals["negatives"].alias("negatives"),
     )
 
 
@@ -221,10 +224,11 @@ def blended_score(recommendations: DataFrame, buyers: DataFrame, true_pairs: Dat
         F.count(F.lit(1)).alias("predicted"),
         count_where(F.col("_buyer") == 1).alias("user_hits"),
         count_where(F.col("_pair") == 1).alias("pair_hits"),
-    ).crossJoin(buyers.agg(F.count(F.lit(1)).alias("buyers")))
-    fu, fp, score = blended_parts(F.col("predicted"), F.col("buyers"), F.col("user_hits"), F.col("pair_hits"))
+    )
+    n_buyers = single_row(buyers.agg(F.count(F.lit(1)).alias("buyers")))["buyers"]
+    fu, fp, score = blended_parts(F.col("predicted"), n_buyers, F.col("user_hits"), F.col("pair_hits"))
     return counts.select(
-        "predicted", "buyers", "user_hits", "pair_hits", fu.alias("f11"), fp.alias("f12"), score.alias("score")
+        "predicted", n_buyers.alias("buyers"), "user_hits", "pair_hits", fu.alias("f11"), fp.alias("f12"), score.alias("score")
     )
 
 
@@ -252,10 +256,9 @@ def best_cutoff(predictions: DataFrame, buyers: DataFrame, true_pairs: DataFrame
     )
     grid = spark.range(1, steps + 1).select(F.col("id").alias("_i")).join(per, "_i", "left").fillna(0)
     down = Window.orderBy(F.col("_i").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = grid.select(
-        "_i", *[F.sum(c).over(down).alias(c) for c in ("_p", "_u", "_h")]
-    ).crossJoin(buyers.agg(F.count(F.lit(1)).alias("_b")))
-    _, _, score = blended_parts(F.col("_p"), F.col("_b"), F.col("_u"), F.col("_h"))
+    cum = grid.select("_i", *[F.sum(c).over(down).alias(c) for c in ("_p", "_u", "_h")])
+    n_buyers = single_row(buyers.agg(F.count(F.lit(1)).alias("_b")))["_b"]
+    _, _, score = blended_parts(F.col("_p"), n_buyers, F.col("_u"), F.col("_h"))
     scored = cum.select((F.col("_i") / F.lit(float(steps))).alias("cutoff"), score.alias("score"), F.col("_p").alias("users"))
     best = scored.agg(F.max(F.struct("score", "cutoff", "users")).alias("b"))
     return best.select("b.cutoff", "b.score", "b.users")

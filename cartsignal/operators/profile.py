@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import ORDER, count_where
 from cartsignal.functions.frame import Frame
+from cartsignal.operators.joins import single_row
 
 
 def _value_groups(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -67,8 +68,10 @@ def order_profile(actions: DataFrame, target: int) -> DataFrame:
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    totals = per_item.agg(F.sum("orders").alias("total_orders"), F.count(F.lit(1)).alias("ordered_items"))
-    return per_item.crossJoin(F.broadcast(totals)).select("item_id", "orders", "total_orders", "ordered_items")
+    totals = single_row(per_item.agg(F.sum("orders").alias("total_orders"), F.count(F.lit(1)).alias("ordered_items")))
+    return per_item.select(
+        "item_id", "orders", totals["total_orders"].alias("total_orders"), totals["ordered_items"].alias("ordered_items")
+    )
 
 
 def activity_vs_orders(actions: DataFrame, frame: Frame, target: int, recent_days: int = 28) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartsignal.operators.joins import single_row
+
 
 def best_item_per_user(scores: DataFrame, score: str = "score", item: str = "item_id") -> DataFrame:
     """Highest-scoring item per user; equal scores go to the lowest item id.
@@ -20,10 +22,9 @@ def best_item_per_user(scores: DataFrame, score: str = "score", item: str = "ite
 
 def recommend_above(predictions: DataFrame, cutoff: DataFrame) -> DataFrame:
     """Users with ``buy_prob >= cutoff`` and a best item, with that item; ``cutoff`` is a one-row frame."""
-    return (
-        predictions.crossJoin(F.broadcast(cutoff.select("cutoff")))
-        .where((F.col("buy_prob") >= F.col("cutoff")) & (F.col("best_item") != -1))
-        .select("user_id", F.col("best_item").alias("item_id"), "buy_prob")
+    threshold = single_row(cutoff.select("cutoff"))["cutoff"]
+    return predictions.where((F.col("buy_prob") >= threshold) & (F.col("best_item") != -1)).select(
+        "user_id", F.col("best_item").alias("item_id"), "buy_prob"
     )
 
 

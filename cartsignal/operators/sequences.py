@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from cartsignal.functions.columns import seconds_between
 from cartsignal.functions.frame import Frame
-from cartsignal.operators.joins import broadcast_if_small
+from cartsignal.operators.joins import broadcast_if_small, single_row
 from cartsignal.operators.timesplit import history
 
 EVENT_ORDER = ("ts", "item_id", "action", "module_id", "category", "brand")
@@ -61,15 +61,16 @@ def latest_events(events: DataFrame, n: int = 500, salts: int = SALTS) -> DataFr
 def event_gaps(latest: DataFrame, end_ts: DataFrame) -> DataFrame:
     """Adds seconds to the user's next newer event (``LAST_GAP`` for rank 1) and to ``end_ts``.
 
-    ``end_ts`` is a one-row frame with column ``end_ts``; the window over a user's
-    ranks is bounded by ``n`` rows.
+    ``end_ts`` is a one-row frame with column ``end_ts``, read as a scalar
+    subquery; the window over a user's ranks is bounded by ``n`` rows.
     """
     by_rank = Window.partitionBy("user_id").orderBy("rank")
     newer = F.lag("ts").over(by_rank)
-    return latest.crossJoin(F.broadcast(end_ts)).select(
+    end = single_row(end_ts)["end_ts"]
+    return latest.select(
         *latest.columns,
         F.when(newer.isNull(), F.lit(LAST_GAP).cast("long")).otherwise(seconds_between("ts", newer)).alias("seconds_to_next"),
-        seconds_between("ts", "end_ts").alias("seconds_to_end"),
+        seconds_between("ts", end).alias("seconds_to_end"),
     )
 
 
@@ -154,10 +155,11 @@ def encode_sequences(sequences: DataFrame, item_vocab: DataFrame, brand_vocab: D
     ``LAST_GAP``).  Vocabularies are (value, index) frames of bounded size,
     broadcast as arrays; only the first ``seq_len`` steps are encoded.
     """
-    iv = item_vocab.agg(F.sort_array(F.collect_list(F.col("value").cast("long"))).alias("_items"))
-    bv = brand_vocab.agg(F.sort_array(F.collect_list(F.col("value").cast("long"))).alias("_brands"))
-    real = sequences.select("user_id", "seq_len", F.slice("steps", 1, F.col("seq_len")).alias("_real"))
-    joined = real.crossJoin(F.broadcast(iv)).crossJoin(F.broadcast(bv))
+    items = single_row(item_vocab.agg(F.sort_array(F.collect_list(F.col("value").cast("long"))).alias("v")))["v"]
+    brands = single_row(brand_vocab.agg(F.sort_array(F.collect_list(F.col("value").cast("long"))).alias("v")))["v"]
+    joined = sequences.select(
+        "user_id", "seq_len", F.slice("steps", 1, F.col("seq_len")).alias("_real"), items.alias("_items"), brands.alias("_brands")
+    )
     ni, nb = F.size("_items"), F.size("_brands")
 
     def lookup(arr: Column, v: Column, size: Column) -> Column:
