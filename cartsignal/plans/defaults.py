@@ -27,7 +27,7 @@ SQL_DIR = Path(__file__).resolve().parent
 SQL_DIRS = (SQL_DIR, SQL_DIR.parent / "streaming")
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement of a job's result, when the job has one (beside the job's module)."""
     for folder in SQL_DIRS:
         path = folder / f"{name}.sql"
@@ -36,5 +36,5 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
