@@ -84,3 +84,36 @@ def test_gaps_and_fixed_length_sequences(spark):
             prev = ts
         for pad in row.steps[len(group):]:
             assert all(v == 0 for v in pad)
+
+
+def test_one_hot_layout_and_pooled_vectors(spark):
+    rows = _rows()
+    events = spark.createDataFrame(rows, ACTIONS_SCHEMA)
+    products = spark.createDataFrame([(20, 1, 2, -1, 8, 7)], PRODUCTS_SCHEMA)
+    seqs = sequences.event_sequences(events, products, N)
+    items = spark.createDataFrame([(10, 0), (20, 1)], "value long, index int")
+    brands = spark.createDataFrame([(5, 0)], "value long, index int")
+    encoded = sequences.encode_sequences(seqs, items, brands)
+    widths = sequences.block_widths(2, 1)
+    onehot = sum(w for _, w in widths)
+    starts = [sum(w for _, w in widths[:i]) for i in range(len(widths))]
+    by_user = {r.user_id: r for r in encoded.collect()}
+    for r in by_user.values():
+        assert r.step_width == onehot + 2
+        assert len(r.steps) == r.seq_len
+        for step in r.steps:
+            # one active slot inside each block, blocks in layout order
+            assert len(step.indices) == len(widths)
+            for idx, start, (_, width) in zip(step.indices, starts, widths):
+                assert start <= idx < start + width
+    # user 3's single event: item 99 and brand 2 are outside the vocabularies, category 4 is known
+    only = by_user[3].steps[0].indices
+    assert only[0] == starts[0] + 2
+    assert only[4] == starts[4] + 1
+    pooled = {r.user_id: r.pooled for r in sequences.pooled_features(encoded).collect()}
+    for user, vec in pooled.items():
+        width = by_user[user].step_width
+        assert len(vec) == 2 * width
+        # the newest step and the weighted mean each hold one 1 per block (gaps aside)
+        assert abs(sum(vec[: width - 2]) - len(widths)) < 1e-9
+        assert abs(sum(vec[width : 2 * width - 2]) - len(widths)) < 1e-9
