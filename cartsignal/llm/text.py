@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Documents are handled in groups of about so many bytes, which keeps the arrays in the processor's cache.
 GROUP_BYTES = 1 << 20
@@ -111,3 +112,11 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of each part take about ``limit`` bytes, or are one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        for a, b in groups(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), limit):
+            yield batch.slice(a, b - a)
