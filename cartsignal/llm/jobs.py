@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.llm import packing, quality, token_files
+from cartsignal.llm import packing, passages, quality, substrings, token_files
 from cartsignal.session import fresh_dir, table_path
 
 
@@ -30,3 +30,16 @@ def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "corpus")
     token_files.write_corpus(_table(spark, folder, "documents"), path, end=0)
     return token_files.read_corpus(spark, path).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when passages of 50 words go that an earlier document has."""
+    left = passages.without_shared_passages(_table(spark, folder, "documents"), length=50)
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when strings of 400 bytes go that occur anywhere else."""
+    left = substrings.without_repeated_strings(_table(spark, folder, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
