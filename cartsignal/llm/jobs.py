@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.llm import packing, passages, quality, substrings, token_files
+from cartsignal.llm import packing, passages, quality, similar, substrings, token_files
 from cartsignal.session import fresh_dir, table_path
 
 
@@ -43,3 +43,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps when strings of 400 bytes go that occur anywhere else."""
     left = substrings.without_repeated_strings(_table(spark, folder, "documents"), length=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 % common runs of four words."""
+    return similar.similar_documents(_table(spark, folder, "documents"), size=4, percent=85).drop("version")
