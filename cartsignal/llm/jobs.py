@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.llm import packing, passages, quality, similar, substrings, token_files
+from cartsignal.llm import packing, pages, passages, quality, similar, substrings, token_files
 from cartsignal.session import fresh_dir, table_path
 
 
@@ -48,3 +48,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % common runs of four words."""
     return similar.similar_documents(_table(spark, folder, "documents"), size=4, percent=85).drop("version")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
