@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.llm import packing, pages, passages, quality, similar, substrings, token_files
+from cartsignal.llm import mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
 from cartsignal.session import fresh_dir, table_path
 
 
@@ -47,9 +47,20 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % common runs of four words."""
-    return similar.similar_documents(_table(spark, folder, "documents"), size=4, percent=85).drop("version")
+    return similar.similar_documents(_table(spark, folder, "documents"), size=4, percent=85).drop("version", "chosen")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with those of rare sources repeated up to twice, and their order in the mix."""
+    return mixing.mix_sources(_table(spark, folder, "documents"), repeats=2.0)

@@ -10,15 +10,14 @@ keep what only they share; a null id comes after all others; an empty table give
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.llm.repeats import anchored_runs, covered_units, kept_table, keyed, windows_of, with_runs
-from cartsignal.llm.text import Spans, Words, slices, texts
+from cartsignal.llm.text import Spans, Words, groups, texts
 
 
 def word_units(data: np.ndarray, offsets: np.ndarray) -> tuple[Spans, np.ndarray]:
@@ -44,33 +43,37 @@ def _later_runs(docs: DataFrame, length: int) -> DataFrame:
     return whole.union(single.select("key", "version", "start", F.lit(1).alias("count")))
 
 
-def without_shared_passages(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, the ``text`` left, ``n_words`` of the input and ``n_removed`` of each document.
+def _cut(column: pa.Array, runs: pa.Array, length: int) -> pa.Array:
+    """The texts without the words in ``runs``, with the numbers of words before and of those that went."""
+    data, offsets = texts(column)
+    words = Words(data, offsets)
+    sizes = np.diff(words.first)
+    gone = covered_units(runs, sizes, length)
+    ends = np.minimum(np.append(words.starts[1:], len(data)), np.repeat(offsets[1:], sizes))
+    steps = np.bincount(words.starts[gone], minlength=len(data) + 1) - np.bincount(ends[gone], minlength=len(data) + 1)
+    kept = np.cumsum(steps[:-1]) == 0
+    left = np.concatenate([[0], np.cumsum(kept)])[offsets].astype(np.int32)
+    removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
+    text = pa.StringArray.from_buffers(len(column), pa.py_buffer(left), pa.py_buffer(data[kept]))
+    return pa.StructArray.from_arrays([text, pa.array(sizes), pa.array(removed)], ["text", "n_words", "n_removed"])
+
+
+def without_shared_passages(
+    docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """``doc_id``, the ``text`` left, ``n_words`` of the input and ``n_removed`` of each document, and columns to ``carry``.
 
     A removed word goes with the white space after it, so the rest keeps its lines.
     """
-    docs = keyed(docs, doc_id, text)
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
-            data, offsets = texts(batch.column("text"))
-            words = Words(data, offsets)
-            sizes = np.diff(words.first)
-            gone = covered_units(batch.column("runs"), sizes, length)
-            ends = np.append(words.starts[1:], len(data))
-            ends = np.minimum(ends, np.repeat(offsets[1:], sizes))
-            steps = np.zeros(len(data) + 1, dtype=np.int8)
-            steps[words.starts[gone]] += 1
-            np.subtract.at(steps, ends[gone], 1)
-            kept = np.cumsum(steps[:-1], dtype=np.int8) == 0
-            left = np.concatenate([[0], np.cumsum(kept)])[offsets].astype(np.int32)
-            counts = np.concatenate([[0], np.cumsum(gone)])[words.first]
-            kept_text = pa.StringArray.from_buffers(len(batch), pa.py_buffer(left), pa.py_buffer(data[kept]))
-            key = batch.column("key").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key, mask=key == (1 << 63) - 1), batch.column("version"), kept_text, pa.array(sizes), pa.array(np.diff(counts))],
-                ["doc_id", "version", "text", "n_words", "n_removed"],
-            )
-
-    marked = with_runs(docs, _later_runs(docs, length))
-    return marked.mapInArrow(remove, "doc_id long, version int, text string, n_words long, n_removed long")
+    rows = keyed(docs, doc_id, text)
+
+    @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
+    def cut(column: pa.Array, runs: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(column).to_numpy(zero_copy_only=False)
+        parts = groups(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
+        done = [_cut(column.slice(a, b - a), runs.slice(a, b - a), length) for a, b in parts]
+        return pa.concat_arrays(done) if done else _cut(column, runs, length)
+
+    marked = with_runs(keyed(docs, doc_id, text, carry), _later_runs(rows, length))
+    left = marked.withColumn("left", cut("text", "runs"))
+    return left.select(F.nullif("key", F.lit((1 << 63) - 1)).alias("doc_id"), "left.*", *carry)

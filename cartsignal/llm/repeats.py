@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +34,16 @@ DOCUMENT = ["key", "version"]
 _PLACE = np.uint64((1 << 32) - 1)
 
 
-def keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``key``, ``version`` and ``text`` of each row. A null id sorts after all others, a null text is empty."""
+def keyed(docs: DataFrame, doc_id: str, text: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, ``version`` and ``text`` of each row, and columns to ``carry``.
+
+    A null id sorts after all others, a null text is empty.
+    """
     return docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)).alias("key"),
         F.hash(F.col(text)).alias("version"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
+        *carry,
     )
 
 
@@ -119,7 +124,7 @@ def windows_of(docs: DataFrame, runs: DataFrame, units: Units, length: int, carr
 def covered_units(runs: pa.ListArray, sizes: np.ndarray, length: int) -> np.ndarray:
     """Of texts with ``sizes`` units end to end, which units lie in a window of the runs listed for each text."""
     first = np.concatenate([[0], np.cumsum(sizes)])
-    listed = np.diff(runs.offsets.to_numpy()) if runs.null_count == 0 else np.array([len(x or ()) for x in runs.to_pylist()])
+    listed = pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False)
     doc = np.repeat(np.arange(len(runs)), listed)
     flat = runs.flatten()
     start = flat.field(0).to_numpy(zero_copy_only=False) + first[doc]

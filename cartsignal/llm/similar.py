@@ -161,10 +161,11 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
 def similar_documents(
     docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``doc_id``, ``version``, ``n_shingles`` and ``component_id`` of each row.
+    """``doc_id``, ``version``, ``n_shingles``, ``component_id`` and ``chosen`` of each row.
 
     Two documents are linked when their sets share at least ``percent`` of their union. ``component_id`` is the
-    smallest id that a document reaches over links, itself included. ``version`` is a hash of the text.
+    smallest id that a document reaches over links, itself included; ``chosen`` is true for one document of those that
+    reach each other. ``version`` is a hash of the text.
     """
     docs = keyed(docs, doc_id, text)
     bands = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** ROWS))
@@ -187,14 +188,18 @@ def similar_documents(
     other = grouped.select("cluster", F.col("group").alias("other"), F.col("members").alias("others"))
     pairs = grouped.join(other, "cluster").where("group < other").select("members", "others")
     links = _links(grouped.select("members"), percent).union(_links(pairs, percent))
-    linked = components(links, "a", "b").join(sets.select(F.col("set").alias("node"), "key"), "node")
-    smallest = linked.groupBy("component").agg(F.min("key").alias("least"))
+    document = F.struct(*DOCUMENT)
+    linked = components(links, "a", "b").join(sets.select(F.col("set").alias("node"), document.alias("own")), "node")
+    smallest = linked.groupBy("component").agg(F.min("own").alias("least"))
     linked = linked.join(smallest, "component").select(F.col("node").alias("set"), "least")
-    found = sets.select("set", "key").join(linked, "set", "left").select("set", F.coalesce("least", "key").alias("least"))
+    found = sets.select("set", document.alias("own")).join(linked, "set", "left")
+    found = sketches.join(found.select("set", F.coalesce("least", "own").alias("least")), "set", "left")
+    found = found.withColumn("least", F.coalesce("least", document))
     no_id = F.lit((1 << 63) - 1)
-    return sketches.join(found, "set", "left").select(
+    return found.select(
         F.nullif("key", no_id).alias("doc_id"),
         "version",
         F.col("n").alias("n_shingles"),
-        F.nullif(F.coalesce("least", "key"), no_id).alias("component_id"),
+        F.nullif("least.key", no_id).alias("component_id"),
+        (F.col("least") == document).alias("chosen"),
     )
