@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.repeats import anchored_runs, covered_units, kept_table, keyed, windows_of, with_runs
+from cartsignal.llm.repeats import anchored_runs, covered_units, keyed, shared_runs, windows_of, with_runs
 from cartsignal.llm.text import Spans, Words, groups, texts
 
 
@@ -28,13 +28,8 @@ def word_units(data: np.ndarray, offsets: np.ndarray) -> tuple[Spans, np.ndarray
 def _later_runs(docs: DataFrame, length: int) -> DataFrame:
     """Runs of windows that an earlier document has as well."""
     runs = anchored_runs(docs, word_units, length)
-    found = runs.groupBy("anchor").agg(
-        F.min("key").alias("first"), F.max("key").alias("last"), F.min("span").alias("low"), F.max("span").alias("high")
-    )
-    found = found.where("first < last").select("anchor", "first", F.expr("low <> high").alias("differs"))
-    runs = kept_table(runs.join(found, "anchor"), "shared-runs")
-    owners = runs.groupBy("anchor", "span").agg(F.min("key").alias("owner"))
-    runs = runs.join(owners, ["anchor", "span"])
+    found = runs.groupBy("anchor").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    runs = shared_runs(runs, found.where("first < last").drop("last"), [F.min("key").alias("owner")])
     whole = runs.where("key > owner").select("key", "version", "start", "count")
     edges = runs.where("key = owner AND differs").withColumn("later", F.expr("key > first"))
     windows = windows_of(docs, edges, word_units, length, "later")

@@ -95,6 +95,18 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def shared_runs(runs: DataFrame, found: DataFrame, of_span: list) -> DataFrame:
+    """The ``runs`` whose anchor is in ``found``, with columns summed up for each span.
+
+    ``differs`` tells whether an anchor has several spans. Sums are kept in tables before rows are joined to them: so
+    Spark can split a join on an anchor or span that very many rows have.
+    """
+    runs = kept_table(runs.join(kept_table(found, "anchors"), "anchor"), "shared-runs")
+    several = runs.groupBy("anchor").agg((F.min("span") != F.max("span")).alias("differs"))
+    spans = runs.groupBy("anchor", "span").agg(*of_span).join(several, "anchor")
+    return runs.join(kept_table(spans, "spans"), ["anchor", "span"])
+
+
 def windows_of(docs: DataFrame, runs: DataFrame, units: Units, length: int, carry: str) -> DataFrame:
     """``key``, ``version``, ``start``, the flag ``carry`` and the hash ``window`` of each window in ``runs``."""
     names = [*DOCUMENT, "start", carry, "window"]

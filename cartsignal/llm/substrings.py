@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.repeats import anchored_runs, covered_units, kept_table, keyed, windows_of, with_runs
+from cartsignal.llm.repeats import anchored_runs, covered_units, keyed, shared_runs, windows_of, with_runs
 from cartsignal.llm.text import BYTE_VALUES, Spans, slices, texts
 
 
@@ -33,12 +33,9 @@ def byte_units(data: np.ndarray, offsets: np.ndarray) -> tuple[Spans, np.ndarray
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """Runs of windows that start anywhere else as well."""
     runs = anchored_runs(docs, byte_units, length)
-    found = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
-    found = found.where("n > 1").select("anchor", F.expr("low <> high").alias("differs"))
-    runs = kept_table(runs.join(found, "anchor"), "shared-runs")
+    found = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     place = F.struct("key", "version", "start")
-    spans = runs.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(place).alias("chosen"))
-    runs = runs.join(spans, ["anchor", "span"])
+    runs = shared_runs(runs, found, [F.count("*").alias("n"), F.min(place).alias("chosen")])
     whole = runs.where("n > 1").select("key", "version", "start", "count")
     edges = runs.where("differs AND chosen = struct(key, version, start)").withColumn("single", F.expr("n = 1"))
     windows = windows_of(docs, edges, byte_units, length, "single")
