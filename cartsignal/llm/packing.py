@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.llm.text import slices
-from cartsignal.llm.tokens import encoder
+from cartsignal.llm.tokens import SLICE_BYTES, encoder
 from cartsignal.session import fresh_dir
 
 #: A piece stays whole if its class fills at least this share of a sequence with pieces like it.
@@ -85,7 +85,7 @@ def _filled(docs: DataFrame, vocabulary: str, end: int, capacity: int) -> DataFr
         to_batch = lambda rows: pa.RecordBatch.from_arrays(
             [pa.array(column, type=kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names
         )
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, offsets = encoder(vocabulary).encode(batch.column("text"), end)
             rows = []
             for doc, lo, hi in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):

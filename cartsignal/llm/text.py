@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Documents are handled in groups of about so many bytes, which keeps the arrays in the processor's cache.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))

@@ -25,7 +25,7 @@ from cartsignal.llm.text import slices
 from cartsignal.llm.tokens import encoder
 
 #: Texts of a block take about so many bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SAMPLE = 64
 
 _BLOCK = "task long, block long, doc_ids binary, width int, ids binary, n_ids long, low_bits int, low binary, high binary, samples binary"

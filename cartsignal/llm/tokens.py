@@ -20,7 +20,10 @@ import regex
 from cartsignal.llm.text import BYTE_VALUES, Spans, groups, texts
 
 #: A worker keeps so many words; each takes about 30 bytes. Later ones are encoded anew for each batch.
-KEPT_WORDS = 4_000_000
+KEPT_WORDS = 1_500_000
+
+#: Texts are best encoded in parts of about so many bytes; more takes more memory and is no faster.
+SLICE_BYTES = 2 << 20
 
 #: How byte-level tokenizers split a text into words.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -81,8 +84,8 @@ class Encoder:
         self.special = "|".join(regex.escape(x["content"]) for x in says["added_tokens"])
         self.characters = _byte_characters()
         self.keys = np.zeros(0, dtype=np.uint64)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.lengths = np.zeros(0, dtype=np.int64)
+        self.starts = np.zeros(0, dtype=np.int32)
+        self.lengths = np.zeros(0, dtype=np.int32)
         self.pool = np.zeros(0, dtype=np.uint32)
 
     def _ids(self, piece: bytes) -> list[int]:
