@@ -84,8 +84,8 @@ def parse_iso_date(text: str | Column) -> Column:
 
 
 def age_code(age: str | Column) -> Column:
-    """Ordinal code of an age band text, ignoring surrounding blanks; NULL for anything else."""
-    t = F.trim(col(age))
+    """Ordinal code of an age band text, ignoring white space of any kind around it; NULL for anything else."""
+    t = F.regexp_replace(col(age), r"(?U)^\s+|\s+$", "")
     expr = None
     for band, code in AGE_BANDS:
         expr = F.when(t == band, F.lit(code)) if expr is None else expr.when(t == band, F.lit(code))

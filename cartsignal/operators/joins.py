@@ -1,26 +1,10 @@
-"""Join helpers: size-checked broadcasts and cohort restriction."""
+"""Join helpers: one-row aggregates and cohort restriction."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that the library ships to every executor.  A few
-# narrow columns per row keep such a side well under the executors' memory.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table; beyond the bound the join is left to the planner (sort-merge join,
-    with adaptive execution splitting skewed partitions).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def single_row(df: DataFrame) -> Column:
     """The one row of a global aggregate as a struct column, evaluated once as a scalar subquery.
 

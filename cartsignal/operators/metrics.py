@@ -157,7 +157,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     below = totals["negatives"] - F.col("cum_neg")
     weight = cum.agg(F.sum(F.col("pos") * (below + F.col("neg") * F.lit(0.5))).alias("_w"))
     return weight.select(
-        F.try_divide(F.col("_w"), (totals["positives"] * totals["negatives"]).cast("double")).alias("auc"),
+        F.try_divide(F.col("_w"), totals["positives"].cast("double") * totals["negatives"]).alias("auc"),
         totals["positives"].alias("positives"),
         totals["negatives"].alias("negatives"),
     )
@@ -178,7 +178,7 @@ def binned_roc_auc(df: DataFrame, score: str = "score", label: str = "label", bi
         F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
     )
     return agg.select(
-        F.try_divide(F.col("_w"), (F.col("positives") * F.col("negatives")).cast("double")).alias("auc"),
+        F.try_divide(F.col("_w"), F.col("positives").cast("double") * F.col("negatives")).alias("auc"),
         F.col("positives").cast("long"),
         F.col("negatives").cast("long"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from cartsignal.functions.columns import seconds_between
 from cartsignal.functions.frame import Frame
-from cartsignal.operators.joins import broadcast_if_small, single_row
+from cartsignal.operators.joins import single_row
 from cartsignal.operators.timesplit import history
 
 EVENT_ORDER = ("ts", "item_id", "action", "module_id", "category", "brand")
@@ -85,7 +85,7 @@ def event_sequences(events: DataFrame, products: DataFrame, n: int = 500) -> Dat
     """
     latest = latest_events(events, n)
     gaps = event_gaps(latest, newest_timestamp(events))
-    attrs = broadcast_if_small(products.select("item_id", "a1", "a2", "a3"))
+    attrs = products.select("item_id", "a1", "a2", "a3")
     rows = gaps.join(attrs, "item_id", "left")
     step = F.struct(
         F.col("item_id").cast("long").alias("item_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.frame import Frame
 from cartsignal.operators import labels, metrics, models, recommend, sequences
+from cartsignal.operators.joins import restrict_to_cohort
 from cartsignal.operators.timesplit import history, label_window
 from cartsignal.plans.defaults import SEED, TARGET_CATEGORY, score_frame, train_frame
 from cartsignal.session import fresh_dir
@@ -67,7 +68,7 @@ def _training_set(spark: SparkSession, folder: str):
     data = materialize(data, fresh_dir(spark, "sequence_training_set"))
     items = materialize(items, fresh_dir(spark, "item_vocabulary"))
     brands = materialize(brands, fresh_dir(spark, "brand_vocabulary"))
-    return t, frame, items, brands, data.persist()
+    return t, frame, items, brands, data
 
 
 def _propensity(spark: SparkSession, data: DataFrame, base: str):
@@ -99,12 +100,11 @@ def sequence_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 def _item_model(t, frame, items, data, base: str):
     firsts = labels.first_orders(t.actions, frame, TARGET_CATEGORY)
     in_vocab = firsts.join(F.broadcast(items.select(F.col("value").alias("first_item"), "index")), "first_item")
-    train = data.where(F.col("split") == "train").join(in_vocab.select("user_id", F.col("index").alias("_cls")), "user_id")
-    k = items.count()
-    if train.isEmpty():
-        # no train-half buyer of a vocabulary item: every position is equally likely
-        return None
-    model = models.fit_sequence_item(train.drop("label").withColumnRenamed("_cls", "label"), k)
+    train = data.where(F.col("split") == "train").join(in_vocab, "user_id").select("pooled", F.col("index").alias("label"))
+    # one empty history for each item, so items that no buyer of the training half chose are known as well
+    width = len(data.select("pooled").first()["pooled"])
+    empty = items.select(F.array_repeat(F.lit(0.0), width).alias("pooled"), F.col("index").alias("label"))
+    model = models.fit_sequence_item(train.union(empty), items.count())
     return models.save_model(model, f"{base}/item")
 
 
@@ -115,10 +115,7 @@ def _best_items(model, pooled: DataFrame, items: DataFrame) -> DataFrame:
     """
     vocab = [r["value"] for r in items.select("value").orderBy("value").collect()]
     values = F.array(*[F.lit(v).cast("long") for v in vocab])
-    if model is None:
-        probs = pooled.select("user_id", F.array_repeat(F.lit(1.0 / len(vocab)), len(vocab)).alias("probs"))
-    else:
-        probs = models.sequence_probabilities(model, pooled)
+    probs = models.sequence_probabilities(model, pooled)
     best = F.array_position("probs", F.array_max("probs"))
     return probs.select(
         "user_id",
@@ -148,7 +145,8 @@ def sequence_recommendations(spark: SparkSession, folder: str) -> DataFrame:
         .select("user_id", F.col("probs")[1].alias("buy_prob"))
         .join(_best_items(item_model, test, items).select("user_id", "best_item"), "user_id")
     )
-    buyers, pairs = metrics.truth_sets(label_window(t.actions, frame), TARGET_CATEGORY)
+    seen = restrict_to_cohort(label_window(t.actions, frame), test)
+    buyers, pairs = metrics.truth_sets(seen, TARGET_CATEGORY)
     cutoff = metrics.best_cutoff(test_pred, buyers, pairs)
     cutoff.write.mode("overwrite").parquet(f"{base}/cutoff")
     cutoff = spark.read.parquet(f"{base}/cutoff")

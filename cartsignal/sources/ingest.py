@@ -18,11 +18,12 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``date``.
 
-    Rows are sorted by date within each task, so a task keeps one open file at a
-    time; no shuffle puts a whole (possibly huge) date into one task.
+    Rows are gathered by date, so a date has few files however many tasks read
+    the log; adaptive execution splits large dates among tasks.
     """
     (
-        df.sortWithinPartitions("date")
+        df.hint("rebalance", "date")
+        .sortWithinPartitions("date")
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("date")
