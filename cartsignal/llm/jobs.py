@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.llm import mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
+from cartsignal.llm import licenses, mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
 from cartsignal.session import fresh_dir, table_path
 
 
@@ -64,3 +64,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with those of rare sources repeated up to twice, and their order in the mix."""
     return mixing.mix_sources(_table(spark, folder, "documents"), repeats=2.0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that each document holds."""
+    return licenses.find_notices(_table(spark, folder, "documents"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartsignal.llm import mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
+from cartsignal.llm import licenses, mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -180,6 +180,15 @@ def test_mix_keeps_documents_and_the_limit(docs, rows):
     assert all(total[s] <= used[s] <= 1.5 * total[s] + 1 for s in total)
 
 
+def test_license_notices(spark):
+    texts = ["x y z\nReleased under the MIT license!\nmore", "released under the license of MIT", None, "", "MIT"]
+    long = licenses.NOTICES["MIT text"]
+    texts += [f"word {long.upper()} word", long.replace("charge", "cost", 1), "word " * 3000 + "Licensed under CC BY-NC 4.0."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(x.doc_id, x.license) for x in licenses.find_notices(table).collect()}
+    assert got == {(0, "MIT"), (5, "MIT text"), (7, "CC-BY-NC-4.0")}
+
+
 def test_main_text_of_pages(spark):
     # made-up pages of two hosts; the second has no article element
     first = "<html><body><nav><a>Home</a></nav><div class='ad'>buy</div><article><h1>T{0}</h1><p>a &amp;lt; b{0}<p>c\n d<aside>no</aside></article><footer>f</footer>"
@@ -195,6 +204,7 @@ def test_main_text_of_pages(spark):
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
+        licenses.find_notices(none),
         quality.with_quality(none), passages.without_shared_passages(none), substrings.without_repeated_strings(none),
         similar.similar_documents(none), packing.pack_documents(none), mixing.mix_sources(none),
         pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
