@@ -186,7 +186,8 @@ def similar_documents(
     grouped = kept_table(tokens.groupBy("cluster", "group").agg(members), "groups")
 
     other = grouped.select("cluster", F.col("group").alias("other"), F.col("members").alias("others"))
-    pairs = grouped.join(other, "cluster").where("group < other").select("members", "others")
+    pairs = grouped.join(other, "cluster").where("group < other")
+    pairs = pairs.repartition("cluster", "group", "other").select("members", "others")  # a large cluster has many pairs
     links = _links(grouped.select("members"), percent).union(_links(pairs, percent))
     document = F.struct(*DOCUMENT)
     linked = components(links, "a", "b").join(sets.select(F.col("set").alias("node"), document.alias("own")), "node")
