@@ -12,14 +12,13 @@ window:
 * ``reach_shares``      distinct users per action over distinct users in the window
 * ``reach_conversion``  distinct buyers over distinct users of each other action
 
-Plan shape.  Events are first reduced to counts per (key, window bucket, action,
-daypart), where the bucket is the shortest window that still contains the event;
-this aggregate combines map-side, so a hot key costs no more than a cold one.  The
-much smaller result is then widened with conditional sums.  Distinct-user
-measures avoid one ``Expand`` per distinct aggregate: since every window ends at
-the cutoff, "did it within W" equals "last did it within W", so the builder keeps
-the latest timestamp per (key, user, action) and counts those at or after each
-window start.
+Plan shape.  Every event belongs to one *cell*: its kind (action and daypart) and
+its bucket, the shortest window that still contains it.  Events are counted per
+(key, cell), which combines map-side, so a hot key costs no more than a cold one.
+A pivot then spreads the cells of a key over columns, one slot per row, and the
+nested windows are sums of neighbouring cells.  Distinct-user measures need no
+distinct aggregate: since every window ends at the cutoff, a user is counted once,
+in the bucket of the latest such event.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.functions.columns import ACTIONS, DAYPARTS, ORDER, count_where, daypart, ratio
+from cartsignal.functions.columns import ACTIONS, DAYPARTS, ORDER, daypart, ratio
 from cartsignal.functions.frame import Frame, window_label
 from cartsignal.operators.joins import single_row
 from cartsignal.operators.timesplit import history
@@ -49,10 +48,39 @@ def window_bucket(frame: Frame, ts: str = "ts") -> Column:
     return F.lit(len(finite)) if expr is None else expr.otherwise(F.lit(len(finite)))
 
 
-def _in_window(frame: Frame, days: int | None) -> Column:
-    if days is None:
-        return F.lit(True)
-    return F.col("_b") <= F.lit(frame.finite_windows.index(days))
+def position(column: Column, values: Sequence) -> Column:
+    """Place of ``column`` in ``values``, from 0; NULL where it is not among them."""
+    return F.nullif(F.array_position(F.lit(list(values)), column), F.lit(0)) - 1
+
+
+def cell(frame: Frame, kind: Column | int, bucket: Column) -> Column:
+    """Number of the cell of a kind and a window bucket, for :func:`window_counts`."""
+    kind = F.lit(kind) if isinstance(kind, int) else kind
+    return (kind * (len(frame.finite_windows) + 1) + bucket).cast("int")
+
+
+def window_counts(rows: DataFrame, keys: Sequence[str], frame: Frame, kinds: Sequence[str], cells: Sequence[Column]) -> DataFrame:
+    """Per key the columns ``{kind}__{window}``: how many ``rows`` have a cell of that kind within the window.
+
+    ``cells`` are the cells that a row counts in; NULL counts nowhere.  Whole-history counts are always included.
+    """
+    windows = (*frame.finite_windows, None)
+    numbers = range(len(kinds) * len(windows))
+    counted = cells[0] if len(cells) == 1 else F.explode(F.array_compact(F.array(*cells)))
+    counts = rows.select(*keys, counted.alias("_cell")).groupBy(*keys).pivot("_cell", list(numbers)).count()
+    counts = counts.fillna(0, subset=[str(i) for i in numbers])
+    sums = []
+    for i, kind in enumerate(kinds):
+        first = i * len(windows)
+        for j, w in enumerate(windows):
+            nested = " + ".join(f"`{first + k}`" for k in range(j + 1))
+            sums.append(F.expr(nested).alias(f"{kind}__{window_label(w)}"))
+    return counts.select(*keys, *sums)
+
+
+def total(names: Sequence[str]) -> Column:
+    """Sum of some columns."""
+    return F.expr(" + ".join(f"`{name}`" for name in names))
 
 
 def _n(action: str, w: int | None, part: str | None = None) -> str:
@@ -64,37 +92,29 @@ def _u(action: str, w: int | None) -> str:
 
 
 def _count_table(hist: DataFrame, keys: Sequence[str], frame: Frame, by_daypart: bool) -> DataFrame:
-    """Wide counts per key from the (key, bucket, action[, daypart]) pre-aggregate."""
-    group = [F.col(k) for k in keys] + [window_bucket(frame).alias("_b"), F.col("action")]
+    """Counts per key, action (and daypart) and window, and the number of all events."""
+    names, parts = [a for a, _ in ACTIONS], [p for p, _, _ in DAYPARTS] if by_daypart else ["any"]
+    kind = position(F.col("action"), [code for _, code in ACTIONS])
     if by_daypart:
-        group.append(daypart("ts").alias("_dp"))
-    cube = hist.groupBy(*group).agg(F.count(F.lit(1)).alias("_cnt"))
-    windows = frame.ordered_windows
-    aggs = [F.sum("_cnt").alias("_total")]
-    for w in windows:
-        for name, code in ACTIONS:
-            cond = _in_window(frame, w) & (F.col("action") == code)
-            aggs.append(F.sum(F.when(cond, F.col("_cnt")).otherwise(0)).alias(_n(name, w)))
-            if by_daypart:
-                for part, _, _ in DAYPARTS:
-                    pcond = cond & (F.col("_dp") == part)
-                    aggs.append(F.sum(F.when(pcond, F.col("_cnt")).otherwise(0)).alias(_n(name, w, part)))
-    return cube.groupBy(*keys).agg(*aggs)
+        kind = kind * len(parts) + position(daypart("ts"), parts)
+    kinds = [f"_n__{a}__{p}" for a in names for p in parts] + ["_n__unknown"]
+    known = F.coalesce(kind, F.lit(len(kinds) - 1))
+    table = window_counts(hist, keys, frame, kinds, [cell(frame, known, window_bucket(frame))])
+    sums = {"_total": total([f"{k}__all" for k in kinds])}
+    if by_daypart:
+        sums |= {_n(a, w): total([_n(a, w, p) for p in parts]) for a in names for w in frame.ordered_windows}
+    return table.withColumns(sums)
 
 
 def _reach_table(hist: DataFrame, keys: Sequence[str], frame: Frame) -> DataFrame:
-    """Distinct users per key, action and window via latest timestamps per (key, user)."""
+    """Distinct users per key, action and window, each counted where the latest such event lies."""
+    hist = hist.withColumn("_b", window_bucket(frame))
     latest = hist.groupBy(*keys, "user_id").agg(
-        F.max("ts").alias("_last_any"),
-        *[F.max(F.when(F.col("action") == code, F.col("ts"))).alias(f"_last_{name}") for name, code in ACTIONS],
+        F.min("_b").alias("any"), *[F.min(F.when(F.col("action") == code, F.col("_b"))).alias(name) for name, code in ACTIONS]
     )
-    aggs = []
-    for w in frame.ordered_windows:
-        for name in ["any"] + [a for a, _ in ACTIONS]:
-            last = F.col(f"_last_{name}")
-            cond = last.isNotNull() if w is None else last >= frame.lit_start(w)
-            aggs.append(count_where(cond).alias(_u(name, w)))
-    return latest.groupBy(*keys).agg(*aggs)
+    names = ["any"] + [a for a, _ in ACTIONS]
+    cells = [cell(frame, i, F.col(name)) for i, name in enumerate(names)]
+    return window_counts(latest, keys, frame, [f"_u__{name}" for name in names], cells)
 
 
 def _family_columns(prefix: str, family: str, frame: Frame) -> list[Column]:
