@@ -70,5 +70,6 @@ def without_shared_passages(
         return pa.concat_arrays(done) if done else _cut(column, runs, length)
 
     marked = with_runs(keyed(docs, doc_id, text, carry), _later_runs(rows, length))
-    left = marked.withColumn("left", cut("text", "runs"))
+    # a filter on the result would otherwise have Spark cut every text twice
+    left = marked.withColumn("left", cut.asNondeterministic()("text", "runs"))
     return left.select(F.nullif("key", F.lit((1 << 63) - 1)).alias("doc_id"), "left.*", *carry)
