@@ -48,12 +48,16 @@ INLINE = set(
 )
 CONTAINERS = {"body", "div", "section", "article", "main", "td"}
 #: Elements that never hold an article's text.
-CHROME = set("aside button dialog footer form head input menu nav noscript object select svg template".split())
-#: Names in class, id or role that say the same.
-CHROME_NAMES = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related reply "
-    "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+CHROME = set("aside button dialog footer head input menu nav noscript object select svg template".split())
+#: Names in class, id or role of blocks beside the article, which can be longer than it.
+SIDE_NAMES = set(
+    "breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation "
+    "newsletter related reply replies sidebar".split()
+)
+#: Names of such blocks that are also given to what surrounds an article.
+LOOSE_NAMES = set(
+    "ad ads advert advertisement advertising adverts banner masthead notice notices popup promo promoted share sharing "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 #: An element that ends when one of the others begins.
 ENDS = {
@@ -62,11 +66,20 @@ ENDS = {
 }
 
 
+class _Part:
+    """An element that seems to be beside the article, with the text in it but not in a part within."""
+
+    __slots__ = ("outer", "loose", "main", "article", "chars")
+
+    def __init__(self, outer: _Part | None, loose: bool) -> None:
+        self.outer, self.loose, self.main, self.article, self.chars = outer, loose, False, False, 0
+
+
 class _Element:
-    __slots__ = ("tag", "path", "dropped")
+    __slots__ = ("tag", "path", "dropped", "part", "link")
 
-    def __init__(self, tag: str, path: str, dropped: bool) -> None:
-        self.tag, self.path, self.dropped = tag, path, dropped
+    def __init__(self, tag: str, path: str, dropped: bool, part: _Part | None, link: bool) -> None:
+        self.tag, self.path, self.dropped, self.part, self.link = tag, path, dropped, part, link
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
@@ -75,32 +88,74 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
         for found in _NAMES.findall(attributes):
             names += _WORDS.findall(_WITH.sub(" ", "".join(found).lower()))
     inside = "/article" in parent.path or "/main" in parent.path
-    dropped = parent.dropped or tag in CHROME or (tag == "header" and not inside) or tag in RAW
-    dropped = dropped or (tag not in ("html", "body", "article", "main") and not CHROME_NAMES.isdisjoint(names))
-    dropped = dropped or bool(attributes and _HIDDEN.search(attributes))
+    dropped = parent.dropped or tag in CHROME or tag in RAW
+    part = parent.part
+    if not dropped:
+        named = tag not in ("html", "body", "article", "main")
+        side = (tag == "header" and not inside) or (named and not SIDE_NAMES.isdisjoint(names))
+        side = side or bool(attributes and _HIDDEN.search(attributes))
+        if side or tag == "form" or (named and not LOOSE_NAMES.isdisjoint(names)):
+            part = _Part(part, not side)
+        outer = part
+        while outer and (tag == "main" or (tag == "article" and outer.loose)):
+            outer.main |= tag == "main"
+            outer.article, outer = True, outer.outer
+    link = parent.link or tag == "a"
     if tag in INLINE:
-        return _Element(tag, parent.path, dropped)
-    return _Element(tag, f"{parent.path}/{'.'.join([tag, *names])}", dropped)
+        return _Element(tag, parent.path, dropped, part, link)
+    return _Element(tag, f"{parent.path}/{'.'.join([tag, *names])}", dropped, part, link)
+
+
+def _surrounding(parts: list[_Part], chars: int, article: bool) -> set[_Part | None]:
+    """The parts that surround the article and so are not beside it; None stands for what is outside all parts.
+
+    They hold ``main``, or the only ``article`` elements, or more text than the ``chars`` outside. Comments and the like
+    are often longer than the article, so their text only counts if there is no other. ``article`` tells whether there is
+    such an element outside.
+    """
+    within = {x: x.chars for x in parts}
+    for x in reversed(parts):  # inner parts come later
+        if x.outer and (x.loose or x.main):
+            within[x.outer] += within[x]
+    found: set[_Part | None] = {None}
+    while True:
+        nearest = [x for x in parts if x not in found and x.outer in found]
+        likely = [x for x in nearest if x.main or (x.loose and (within[x] > chars or (x.article and not article)))]
+        if not likely and not chars:
+            likely = [x for x in nearest if within[x]]
+        if not likely:
+            return found
+        best = max(likely, key=lambda x: (x.main, x.article and not article, x.loose, within[x]))
+        found.add(best)
+        chars += best.chars
+        article = article or (best.article and not any(x.article for x in parts if x.outer is best))
 
 
 def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
     """The text blocks of a page with the path of their element, and how often each element occurs."""
-    root = _Element("", "", False)
+    root = _Element("", "", False, None, False)
     stack, blocks, seen, text = [root], [], {}, []
+    parts: list[_Part] = []
+    plain, article = 0, False
 
     def flush() -> None:
         if text:
-            block = " ".join(html.unescape("".join(text)).split())
-            if block:
-                blocks.append((block, stack[-1].path))
+            blocks.append((text.copy(), stack[-1].path))
             text.clear()
 
     at, n = 0, len(page)
     while at < n:
         found = _MARKUP.search(page, at)
         end = found.start() if found else n
-        if end > at and not stack[-1].dropped:
-            text.append(page[at:end])
+        top = stack[-1]
+        if end > at and not top.dropped:
+            text.append((page[at:end], top.part))
+            if not top.link:
+                n_chars = len(page[at:end].strip())
+                if top.part:
+                    top.part.chars += n_chars
+                else:
+                    plain += n_chars
         if not found:
             break
         at = found.end()
@@ -109,7 +164,7 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
             continue
         tag = tag.lower()
         if tag == "br":
-            text.append(" ")
+            text.append((" ", stack[-1].part))
             continue
         if tag not in INLINE:
             flush()
@@ -138,11 +193,16 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
             if close:
                 at = page.find(">", at) + 1 or n
             continue
+        if element.part is not stack[-1].part:
+            parts.append(element.part)
+        article |= tag in ("article", "main") and not element.dropped and not element.part
         stack.append(element)
         if tag not in INLINE:
             seen[element.path] = seen.get(element.path, 0) + 1
     flush()
-    return blocks, seen
+    shown = _surrounding(parts, plain, article) if parts else {None}
+    spelled = ((" ".join(html.unescape("".join(x for x, part in own if part in shown)).split()), path) for own, path in blocks)
+    return [x for x in spelled if x[0]], seen
 
 
 def _tag(path: str) -> str:

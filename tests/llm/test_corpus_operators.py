@@ -201,6 +201,17 @@ def test_main_text_of_pages(spark):
     assert got[8] == "" and got[9] == "just text" and len(got) == 10
 
 
+def test_elements_around_the_article_are_read():
+    # made-up pages: all in one form, a post in a widget, and blocks beside an article
+    text = lambda page: [x for x, _ in pages.read_page(page)[0]]
+    menu = "<div class='menu'><a>Home</a></div>"
+    assert text(f"<form id='aspnetForm'>{menu}<input><article>Short.</article></form><p>A line below the form") == ["Short.", "A line below the form"]
+    post = "<h3>Title</h3><p>The post.</p><div class='comments'>A comment longer than the post.</div>"
+    assert text(f"<h1>Blog</h1>{menu}<div class='widget Blog'>{post}</div><div class='widget'>Archive</div>") == ["Blog", "Title", "The post."]
+    beside = "<div class='related'><article>Another article, with more text</article></div><div class='share'>Share</div>"
+    assert text(f"<article>Text <span class='ad'>buy</span> here</article>{beside}") == ["Text here"]
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
