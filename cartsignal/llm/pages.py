@@ -1,23 +1,26 @@
 """Main text of web pages, found by deducing the template that the pages of a host share.
 
 1. Each page is read as a nesting of elements. An element is named by its tag, class and id, and those around it.
-2. For each host the pages in which an element occurs, and how often, form its occurrence vector. Elements with equal
-   vectors are an equivalence class: they come from the same part of the template. Vectors are summed up as hashes, so
-   no host's pages are gathered, however many it has.
-3. Classes found in at least half of the host's pages are its template. They are nested by their elements' places.
-   From the outermost class inwards, the slot that holds most of the text is followed; it is the article's.
-4. The text in that slot is extracted, without what its elements declare as menus, notices, adverts and the like.
+2. For each host the pages in which an element or a text block occurs, and how often, form its occurrence vector.
+   Elements and blocks with equal vectors are an equivalence class: they come from the same part of the template.
+   Vectors are summed up as hashes, so no host's pages are gathered, however many it has.
+3. Classes found in at least half of the host's pages are its template. A text block belongs to it if an element around
+   the block is in the same class: the text is there whenever the element is.
+4. What the pages fill in between is the slots. An ``article`` or ``main`` element with most of their text is the
+   article's. Else elements are followed inwards while they hold as much.
+5. The text in that slot is extracted, without template text and what its elements declare as menus, adverts and the like.
 
 Defined cases: a null or empty page has an empty text; a page without a host, or without its host's slot, is taken by
-its own ``article`` or ``main`` element, else by its body; repeated rows get equal texts. Text inside an article is
-never dropped for being common.
+its own ``article`` or ``main`` element, else by its body; repeated rows get equal texts. Text is only taken for the
+template's if the host has five pages or more, and never if a page has no other text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +29,10 @@ from pyspark.sql import functions as F
 from cartsignal.llm.repeats import kept_table
 from cartsignal.llm.text import slices
 
-#: A slot is followed inwards while it holds this share of the text.
+#: An article or main element is the host's slot if it holds this share of the text that is not the template's.
 MOST = 0.7
+#: Text that fewer pages share is not taken for a template's.
+LEAST_PAGES = 5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*(?:>|\Z)",
@@ -209,67 +214,113 @@ def _tag(path: str) -> str:
     return path.rpartition("/")[2].partition(".")[0]
 
 
-def main_slot(template: list[dict]) -> str | None:
+def _told(block: str, path: str) -> int:
+    """The length of a block; 0 for a single word outside headings, such as a page number."""
+    return len(block) if " " in block or not block.isascii() or re.fullmatch("h[1-6]", _tag(path)) else 0
+
+
+def _around(path: str) -> Iterator[str]:
+    """The path and those of all elements around it; the last is the page, an empty path."""
+    yield path
+    while path:
+        path = path.rpartition("/")[0]
+        yield path
+
+
+def template_texts(template: list[dict]) -> list[dict]:
+    """The text blocks that are in the class of an element around them."""
+    classes = {x["path"]: x["class"] for x in template if x["text"] is None}
+    return [x for x in template if x["text"] is not None and any(classes.get(p) == x["class"] for p in _around(x["path"]))]
+
+
+def main_slot(template: list[dict], texts: list[dict]) -> str | None:
     """The path of the template element that holds the article; None if there is no template."""
-    once = [x for x in template if x["once"] and _tag(x["path"]) in CONTAINERS]
-    slot, chars = None, max((x["chars"] for x in once), default=0)
-    for x in sorted(once, key=lambda x: (x["path"].count("/"), -x["chars"], x["path"])):
-        if chars and x["chars"] >= MOST * chars and (slot is None or x["path"].startswith(slot + "/")):
-            slot = x["path"]
-            if _tag(slot) in ("article", "main"):
-                break
+    chars = {x["path"]: x["chars"] for x in template if x["text"] is None}
+    for x in texts:
+        for path in _around(x["path"]):
+            if path in chars:
+                chars[path] -= x["chars"]
+    once = [x["path"] for x in template if x["text"] is None and x["once"] and _tag(x["path"]) in CONTAINERS]
+    once.sort(key=lambda x: (x.count("/"), -chars[x], x))
+    whole = chars.get("", 0)
+    declared = [x for x in once if _tag(x) in ("article", "main") and whole and chars[x] >= MOST * whole]
+    if declared:
+        return declared[0]
+    slot = None
+    for path in once:
+        if whole and chars[path] >= MOST * whole and (slot is None or path.startswith(slot + "/")):
+            slot = path
     return slot
 
 
-def main_text(page: str | None, slot: str | None) -> str:
-    """The blocks of the article, two line feeds apart."""
+def _text_key(block: str, path: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{path} {block}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(page: str | None, slot: str | None, texts: Collection[int] = ()) -> str:
+    """The blocks of the article, two line feeds apart, without the template's ``texts``."""
     blocks, _ = read_page(page or "")
     within = lambda path, top: path == top or path.startswith(top + "/")
-    if slot is not None and (own := [x for x, path in blocks if within(path, slot)]):
-        return "\n\n".join(own)
-    own = [x for x, path in blocks if "/article" in path or "/main" in path]
-    return "\n\n".join(own or [x for x, _ in blocks])
+    own = [x for x in blocks if slot is not None and within(x[1], slot)]
+    own = own or [x for x in blocks if "/article" in x[1] or "/main" in x[1]] or blocks
+    left = [x for x in own if _text_key(*x) not in texts] if texts else own
+    return "\n\n".join(x for x, _ in left or own)
 
 
 def _elements(pages: DataFrame) -> DataFrame:
-    """How often each element occurs in each page, and the characters of text in it."""
-    names = ["host", "page", "path", "n", "chars"]
+    """How often each element and text block occurs in each page, and the characters of text in it.
+
+    ``text`` is null for elements. The page itself is the element with an empty path.
+    """
+    names = ["host", "page", "path", "text", "n", "chars"]
+    types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = []
             for host, page, text in zip(*(batch.column(k).to_pylist() for k in ("host", "page", "html")), strict=True):
                 blocks, seen = read_page(text)
+                seen[""] = 1
                 chars = dict.fromkeys(seen, 0)
+                found: dict[tuple[str, int], list[int]] = {}
                 for block, path in blocks:
-                    while path:
-                        if path in chars:
-                            chars[path] += len(block)
-                        path = path.rpartition("/")[0]
-                rows += [(host, page, path, n, chars[path]) for path, n in seen.items()]
+                    told = _told(block, path)
+                    own = found.setdefault((path, _text_key(block, path)), [0, 0])
+                    own[0] += 1
+                    own[1] += told
+                    for around in _around(path):
+                        if around in chars:
+                            chars[around] += told
+                rows += [(host, page, path, None, n, chars[path]) for path, n in seen.items()]
+                rows += [(host, page, path, key, n, told) for (path, key), (n, told) in found.items()]
             if rows:
                 columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names)
 
-    return pages.mapInArrow(count, "host string, page long, path string, n long, chars long")
+    return pages.mapInArrow(count, "host string, page long, path string, text long, n long, chars long")
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each host: its frequent elements with their equivalence class.
+    """The template of each host: its frequent elements and text blocks with their equivalence class.
 
     ``pages`` has ``host``, ``page`` (a hash that tells pages apart) and ``html``.
     """
-    elements = _elements(pages.where("host IS NOT NULL AND html IS NOT NULL"))
-    elements = elements.groupBy("host", "path").agg(
+    pages = pages.where("host IS NOT NULL AND html IS NOT NULL")
+    # both halves of the hashes are summed up, which no number of pages makes overflow
+    vector = F.xxhash64("page", "n")
+    elements = _elements(pages).groupBy("host", "path", "text").agg(
         F.count("*").alias("pages"),
-        F.bit_xor(F.xxhash64("page", "n")).alias("class"),
+        F.struct(F.sum(F.shiftright(vector, 32)), F.sum(vector.bitwiseAND(0xFFFFFFFF))).alias("class"),
         (F.max("n") == 1).alias("once"),
         F.sum("chars").alias("chars"),
+        (F.min("page") != F.max("page")).alias("several"),
     )
-    elements = kept_table(elements, "elements")
-    hosts = elements.groupBy("host").agg(F.max("pages").alias("all"))
-    frequent = elements.join(hosts, "host").where("2 * pages >= all")
-    listed = F.collect_list(F.struct("path", "class", "pages", "once", "chars"))
+    elements = kept_table(elements.where("text IS NULL OR several").drop("several"), "elements")
+    hosts = elements.where("path = '' AND text IS NULL").select("host", F.col("pages").alias("all"))
+    distinct = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("distinct"))
+    hosts = hosts.join(distinct, "host")
+    frequent = elements.join(hosts, "host").where(f"2 * pages >= all AND (text IS NULL OR distinct >= {LEAST_PAGES})")
+    listed = F.collect_list(F.struct("path", "text", "class", "once", "chars"))
     return frequent.groupBy("host").agg(listed.alias("template"))
 
 
@@ -283,14 +334,20 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", c
         F.xxhash64(page_id, url).alias("page"),
         F.col(content).alias("html"),
     )
-    @F.arrow_udf("string")
-    def slot(column: pa.Array) -> pa.Array:
-        return pa.array([main_slot(x) for x in column.to_pylist()], type=pa.string())
+
+    @F.arrow_udf("struct<slot: string, texts: array<long>>")
+    def deduce(column: pa.Array) -> pa.Array:
+        rows = []
+        for template in column.to_pylist():
+            texts = template_texts(template)
+            rows.append({"slot": main_slot(template, texts), "texts": [x["text"] for x in texts]})
+        return pa.array(rows, type=pa.struct([("slot", pa.string()), ("texts", pa.list_(pa.int64()))]))
 
     @F.arrow_udf("string")
-    def text(page: pa.Array, slot: pa.Array) -> pa.Array:
-        return pa.array([main_text(p.as_py(), s) for p, s in zip(page, slot.to_pylist(), strict=True)], type=pa.string())
+    def text(page: pa.Array, slot: pa.Array, texts: pa.Array) -> pa.Array:
+        rows = zip(page, slot.to_pylist(), texts, strict=True)
+        return pa.array([main_text(p.as_py(), s, set(x.as_py() or ())) for p, s, x in rows], type=pa.string())
 
     # in a table its size is known, and Spark sends it to all tasks only if it is small
-    slots = kept_table(templates(pages).select("host", slot("template").alias("slot")), "slots")
-    return pages.join(slots, "host", "left").select("page_id", "url", text("html", "slot").alias("text"))
+    slots = kept_table(templates(pages).select("host", deduce("template").alias("found")).select("host", "found.*"), "slots")
+    return pages.join(slots, "host", "left").select("page_id", "url", text("html", "slot", "texts").alias("text"))

@@ -212,6 +212,15 @@ def test_elements_around_the_article_are_read():
     assert text(f"<article>Text <span class='ad'>buy</span> here</article>{beside}") == ["Text here"]
 
 
+def test_text_that_a_template_repeats_is_left_out(spark):
+    # made-up pages, each with a block that has a generated name
+    page = "<body><div class='c1'><h2>{0}</h2><p>{1}</p><div class='x7f3'>Read us every day</div></div></body>"
+    told = [("Results" if i == 7 else "Summary", f"Text of page {i}.") for i in range(8)]
+    rows = [(i, f"http://c.example/{i}", page.format(*x)) for i, x in enumerate(told)]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {x.page_id: x.text for x in got} == {i: "\n\n".join(x) for i, x in enumerate(told)}
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
