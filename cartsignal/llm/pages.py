@@ -7,7 +7,8 @@
 3. Classes found in at least half of the host's pages are its template. A text block belongs to it if an element around
    the block is in the same class: the text is there whenever the element is.
 4. What the pages fill in between is the slots. An ``article`` or ``main`` element with most of their text is the
-   article's. Else elements are followed inwards while they hold as much.
+   article's. Else elements are followed inwards while all that is left outside is template text or single words, such
+   as a page number, on every page.
 5. The text in that slot is extracted, without template text and what its elements declare as menus, adverts and the like.
 
 Defined cases: a null or empty page has an empty text; a page without a host, or without its host's slot, is taken by
@@ -248,7 +249,7 @@ def main_slot(template: list[dict], texts: list[dict]) -> str | None:
         return declared[0]
     slot = None
     for path in once:
-        if whole and chars[path] >= MOST * whole and (slot is None or path.startswith(slot + "/")):
+        if whole and chars[path] == whole and (slot is None or path.startswith(slot + "/")):
             slot = path
     return slot
 

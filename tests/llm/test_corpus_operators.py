@@ -221,6 +221,15 @@ def test_text_that_a_template_repeats_is_left_out(spark):
     assert {x.page_id: x.text for x in got} == {i: "\n\n".join(x) for i, x in enumerate(told)}
 
 
+def test_short_text_beside_a_long_one_is_kept(spark):
+    # made-up pages with a lead and a much longer body
+    page = "<body><div class='content'><div class='lead'>{0}</div><div class='body'><p>{1}</p></div></div></body>"
+    told = [(f"Lead of page {i}.", f"Long body {i}. " * 20 + "End.") for i in range(8)]
+    rows = [(i, f"http://d.example/{i}", page.format(*x)) for i, x in enumerate(told)]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {x.page_id: x.text for x in got} == {i: "\n\n".join(x) for i, x in enumerate(told)}
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
