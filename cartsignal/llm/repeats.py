@@ -10,8 +10,8 @@ share theirs, so a corpus has few anchors: each stands for a *run* of neighbouri
    compared one by one, at the full length.
 
 Each step groups by hashes with partial sums or joins on them, so no group is gathered in one task, however many
-copies a passage has. Documents are told apart by ``key`` (their order) and ``version`` (a hash of their text, for
-tables in which a key occurs twice).
+copies a passage has. Documents are told apart by ``key`` (their order) and ``version`` (a 64-bit hash of their text,
+for tables in which many rows have one key or none). Rows equal in both share one set of runs.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def keyed(docs: DataFrame, doc_id: str, text: str, carry: tuple[str, ...] = ())
     """
     return docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)).alias("key"),
-        F.hash(F.col(text)).alias("version"),
+        F.xxhash64(F.col(text)).alias("version"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
         *carry,
     )
@@ -84,7 +84,7 @@ def anchored_runs(docs: DataFrame, units: Units, length: int) -> DataFrame:
 
     spark = docs.sparkSession
     path = fresh_dir(spark, "runs")
-    docs.mapInArrow(find, "key long, version int, start int, count int, anchor long, span long").write.parquet(path)
+    docs.mapInArrow(find, "key long, version long, start int, count int, anchor long, span long").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -128,9 +128,9 @@ def windows_of(docs: DataFrame, runs: DataFrame, units: Units, length: int, carr
             for a in range(0, len(doc), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(x[a : a + 100_000]) for x in columns], names)
 
-    listed = runs.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count", carry)).alias("runs"))
+    listed = runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "count", carry)).alias("runs"))
     joined = docs.join(listed, DOCUMENT)
-    return joined.mapInArrow(spell, f"key long, version int, start int, {carry} boolean, window long")
+    return joined.mapInArrow(spell, f"key long, version long, start int, {carry} boolean, window long")
 
 
 def covered_units(runs: pa.ListArray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -147,4 +147,4 @@ def covered_units(runs: pa.ListArray, sizes: np.ndarray, length: int) -> np.ndar
 
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` with the list of their ``runs`` (``start`` and ``count``), null where there are none."""
-    return docs.join(runs.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count")).alias("runs")), DOCUMENT, "left")
+    return docs.join(runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "count")).alias("runs")), DOCUMENT, "left")

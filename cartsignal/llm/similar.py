@@ -94,7 +94,7 @@ def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
                 ["key", "version", "n", "set", "bands"],
             )
 
-    return docs.mapInArrow(sketch, "key long, version int, n long, set long, bands array<long>")
+    return docs.mapInArrow(sketch, "key long, version long, n long, set long, bands array<long>")
 
 
 def _tokens(docs: DataFrame, size: int) -> DataFrame:

@@ -23,7 +23,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """One document of each group linked by 80 % common runs of five words: that with the smallest id."""
     groups = similar.similar_documents(docs, size=5, percent=80).where("chosen")
     keys = ["_id", "_version"]
-    rows = docs.withColumn("_id", F.coalesce("doc_id", F.lit((1 << 63) - 1))).withColumn("_version", F.hash("text"))
+    rows = docs.withColumn("_id", F.coalesce("doc_id", F.lit((1 << 63) - 1))).withColumn("_version", F.xxhash64("text"))
     groups = groups.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("_id"), F.col("version").alias("_version"))
     return rows.join(groups, keys, "left_semi").dropDuplicates(keys).drop(*keys)
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartsignal.llm import licenses, mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
+import corpus_pipeline
+from cartsignal.llm import licenses, mixing, neighbours, packing, pages, passages, quality, repeats, similar, substrings, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -230,6 +231,20 @@ def test_short_text_beside_a_long_one_is_kept(spark):
     assert {x.page_id: x.text for x in got} == {i: "\n\n".join(x) for i, x in enumerate(told)}
 
 
+def test_texts_without_id_are_told_apart(spark):
+    # made-up words, of which some have equal 32-bit hashes
+    words = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    pair = words.groupBy(F.hash("text")).agg(F.collect_list("text").alias("own")).where("size(own) > 1").first()["own"]
+    table = spark.createDataFrame([(None, x, "s") for x in pair], "doc_id long, text string, source string")
+    assert {x.text for x in corpus_pipeline.keep_one_of_similar(spark, table, "").collect()} == {*pair}
+
+
+def test_equal_rows_share_one_set_of_runs(spark):
+    table = repeats.keyed(spark.createDataFrame([(1, "a b c")] * 3, "doc_id long, text string"), "doc_id", "text")
+    runs = table.select("key", "version", F.lit(0).alias("start"), F.lit(2).alias("count"))
+    assert [len(x.runs) for x in repeats.with_runs(table, runs).collect()] == [1, 1, 1]
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
