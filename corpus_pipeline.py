@@ -36,8 +36,8 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sources flattened as far as no document is used more than twice."""
-    return mixing.mix_sources(docs, repeats=2.0).select(*docs.columns)
+    """Sources flattened as far as no document is used more than twice; rows are in the order of the mix."""
+    return mixing.mix_sources(docs, repeats=2.0).orderBy("position").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -245,6 +245,17 @@ def test_equal_rows_share_one_set_of_runs(spark):
     assert [len(x.runs) for x in repeats.with_runs(table, runs).collect()] == [1, 1, 1]
 
 
+def test_mixed_rows_are_stored_in_the_order_of_the_mix(spark):
+    table = [(i, f"text {i} of some words", "rare" if i % 10 == 0 else "usual") for i in range(400)]
+    table = spark.createDataFrame(table, "doc_id long, text string, source string")
+    want = [x.doc_id for x in mixing.mix_sources(table, repeats=2.0).orderBy("position").collect()]
+    stored = repeats.kept_table(corpus_pipeline.mix(spark, table, ""), "mixed")
+    rows = stored.select("doc_id", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row")).collect()
+    got = [x.doc_id for x in sorted(rows, key=lambda x: (x.file, x.row))]
+    assert got == want and len(got) > 400
+    assert all(a != b for a, b in zip(got, got[1:]))
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
