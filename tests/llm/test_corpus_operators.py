@@ -190,6 +190,31 @@ def test_license_notices(spark):
     assert got == {(0, "MIT"), (5, "MIT text"), (7, "CC-BY-NC-4.0")}
 
 
+def test_license_wordings_and_versions(spark):
+    header = (
+        "foo is free software; you can redistribute it and/or modify it under the terms of the GNU {0} General Public License as "
+        "published by the Free Software Foundation; either version {1} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "Licensed under the MIT License.": {"MIT"},
+        "It is licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "under the terms of the GNU General Public License as published by": {"GPL"},
+        header.format("", 2): {"GPL", "GPL-2.0"},
+        header.format("", 3): {"GPL", "GPL-3.0"},
+        header.format("Lesser", "2.1"): {"LGPL-2.1"},
+        header.format("Affero", 3): {"AGPL-3.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        licenses.full_texts()["Apache-2.0"].partition("APPENDIX")[0]: {"Apache-2.0"},
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = defaultdict(set)
+    for x in licenses.find_notices(table).collect():
+        got[x.doc_id].add(x.license)
+    assert [got[i] for i in range(len(texts))] == [*texts.values()]
+
+
 def test_main_text_of_pages(spark):
     # made-up pages of two hosts; the second has no article element
     first = "<html><body><nav><a>Home</a></nav><div class='ad'>buy</div><article><h1>T{0}</h1><p>a &amp;lt; b{0}<p>c\n d<aside>no</aside></article><footer>f</footer>"
