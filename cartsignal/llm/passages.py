@@ -1,7 +1,7 @@
-"""Removal of passages that an earlier document has already: word windows compared level by level.
+"""Removal of passages that an earlier document has already, found by anchors that stand for many word windows.
 
-A passage counts from 50 words on. Windows are first compared at half that length; only those found in two documents
-are extended to twice their length and compared again, until none is left. The first document (by id) with a window
+A passage counts from 50 words on. Each window of that length is represented by a string of half the length inside it;
+only windows whose string is found in two documents are compared in full (see :mod:`cartsignal.llm.repeats`). The first document (by id) with a window
 keeps it; every word covered by such a window in a later document goes. Windows are judged on the input.
 
 Defined cases: a null or blank text has no words; repeated rows with one id are one document to this rule, so they

@@ -1,10 +1,8 @@
-"""Removal of long byte strings that occur more than once, by prefix doubling.
+"""Removal of long byte strings that occur more than once, found by anchors that stand for many positions.
 
-A suffix array would sort all positions of a corpus by the text that follows. Prefix doubling builds that order from
-pairs: equal strings of one length that are followed by equal strings of that length are equal at twice the length.
-Here Spark groups positions by their string of half the threshold; a position whose string is unique drops out, and
-the others are compared at the doubled length, which is the threshold, so no third round is needed. Positions are
-those that stand for all windows around them (see :mod:`cartsignal.llm.repeats`), about one in a hundred bytes.
+Each string of the threshold's length is represented by a string of half the length inside it. If that is unique, so are
+all strings it stands for; the others are compared in full. Anchors are about one in a hundred positions (see
+:mod:`cartsignal.llm.repeats`).
 
 Every byte covered by a string of ``length`` bytes that also starts anywhere else goes, in all its places. Strings
 never cross documents, and are judged on the input.
