@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.llm import licenses, mixing, neighbours, packing, pages, passages, quality, similar, substrings, token_files
+from cartsignal.llm import (
+    divergence,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    passages,
+    prefix_tree,
+    quality,
+    quality_model,
+    similar,
+    substrings,
+    token_files,
+)
 from cartsignal.session import fresh_dir, table_path
 
 
@@ -69,3 +83,22 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices that each document holds."""
     return licenses.find_notices(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's choice of words is from that of other sources, and by which words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), min_docs=3, top=200)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one; a third of the documents is held out to test the score."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out)
+    scores = quality_model.quality_scores(_table(spark, folder, "documents"), labels, label="quality")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Common beginnings of conversations whose head comes from the first conversation of their group of five."""
+    head = F.crc32(F.col("conv_id").cast("string")) % 9
+    return prefix_tree.prefix_tree(_table(spark, folder, "conversations"), base=F.expr("conv_id - conv_id % 5"), head=head)

@@ -81,11 +81,14 @@ def groups(offsets: np.ndarray, limit: int = GROUP_BYTES) -> Iterator[tuple[int,
 
 
 class Words:
-    """The words of a group of documents: starts and ends in bytes, and the range of words of each document."""
+    """The words of a group of documents: starts and ends in bytes, and the range of words of each document.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+    ``gap`` tells for each byte value whether it lies between words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -> None:
         inside = np.zeros(len(data) + 2, dtype=np.int8)
-        inside[1:-1] = ~SPACE[data]
+        inside[1:-1] = ~gap[data]
         step = np.diff(inside)
         cuts = offsets[1:-1]
         cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
