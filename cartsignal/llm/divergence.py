@@ -33,7 +33,7 @@ from cartsignal.llm.text import SPACE, Words, groups, slices, texts
 from cartsignal.llm.vocabulary import Transducer, spans_of
 
 #: Words in a block. Blocks are the unit of memory, and the driver keeps the first word of each.
-BLOCK_WORDS = 1 << 15
+BLOCK_WORDS = 1 << 14
 #: Shares are compared for about so many words and sources at a time.
 CELLS = 1 << 18
 
@@ -83,39 +83,34 @@ def tally(docs: DataFrame, by: list[str], once: bool) -> DataFrame:
     return docs.select(*by, "text").mapInArrow(count, ", ".join(f"{k} string" for k in by) + ", word string, n long")
 
 
+def _in_blocks(words: DataFrame) -> DataFrame:
+    """``lang``, ``word`` and ``part``: each language's words in their order, cut after every ``BLOCK_WORDS``.
+
+    The words are sorted over all tasks. How many come before a task's follows from the counts of the tasks before it.
+    """
+    ordered = words.select("lang", "word").repartitionByRange("lang", "word").sortWithinPartitions("lang", "word")
+    ordered = kept_table(ordered.withColumn("row", F.monotonically_increasing_id()), "ordered-words")
+    ordered = ordered.withColumn("task", F.shiftright("row", 33))
+    tasks = ordered.groupBy("lang", "task").agg(F.count("*").alias("n"), F.min("row").alias("start"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("task")) - F.col("n")
+    tasks = tasks.select("lang", "task", (before - F.col("start")).alias("shift"))
+    part = F.floor((F.col("row") + F.col("shift")) / BLOCK_WORDS)
+    return ordered.join(tasks, ["lang", "task"]).select("lang", "word", part.alias("part"))
+
+
 def build_vocabulary(words: DataFrame) -> DataFrame:
     """Transducers of the different words of each ``lang``: one row for each block of up to ``BLOCK_WORDS`` neighbours."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lang, held = None, []
-
-        def block() -> pa.RecordBatch:
-            data, offsets = texts(pa.concat_arrays(held))
-            row = {"lang": lang, "first": held[0][0].as_py(), "words": len(offsets) - 1}
-            return pa.RecordBatch.from_pylist([row | Transducer.of(data, offsets).to_row()], schema)
-
-        for batch in batches:
-            column = batch.column("lang").to_pandas()
-            cuts = np.flatnonzero(np.append(True, column[1:].to_numpy() != column[:-1].to_numpy())) if len(batch) else []
-            for a, b in zip(cuts, [*cuts[1:], len(batch)], strict=False):
-                if held and column[a] != lang:
-                    yield block()
-                    held = []
-                lang = column[a]
-                while a < b:
-                    room = BLOCK_WORDS - sum(map(len, held))
-                    held.append(batch.column("word").slice(a, min(room, b - a)))
-                    a += len(held[-1])
-                    if len(held[-1]) == room:
-                        yield block()
-                        held = []
-        if held:
-            yield block()
+    def build(table: pa.Table) -> pa.Table:
+        table = table.sort_by("word")
+        data, offsets = texts(table.column("word"))
+        row = {"lang": table.column("lang")[0].as_py(), "first": table.column("word")[0].as_py(), "words": len(table)}
+        return pa.Table.from_pylist([row | Transducer.of(data, offsets).to_row()], schema)
 
     binary = [(k, pa.binary()) for k in ("arcs", "targets", "outputs", "final")]
     schema = pa.schema([("lang", pa.string()), ("first", pa.string()), ("words", pa.int64()), ("root", pa.int32()), *binary])
-    ordered = words.select("lang", "word").repartitionByRange("lang", "word").sortWithinPartitions("lang", "word")
-    return ordered.mapInArrow(build, f"lang string, first string, words long, {Transducer.COLUMNS}")
+    blocks = _in_blocks(words).groupBy("lang", "part")
+    return blocks.applyInArrow(build, f"lang string, first string, words long, {Transducer.COLUMNS}")
 
 
 def _routed(words: DataFrame, starts: dict[str, tuple[list[str], list[int]]]) -> DataFrame:
@@ -131,7 +126,8 @@ def _routed(words: DataFrame, starts: dict[str, tuple[list[str], list[int]]]) ->
         return pa.array(out, pa.int64())
 
     starts = {k: ([x.encode() for x in firsts], numbers) for k, (firsts, numbers) in starts.items()}
-    return words.withColumn("block", block("lang", "word")).where("block IS NOT NULL")
+    # else the filter would be applied before words are added up, to many more rows
+    return words.withColumn("block", block.asNondeterministic()("lang", "word")).where("block IS NOT NULL")
 
 
 def _recount(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
