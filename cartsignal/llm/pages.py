@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
@@ -32,11 +33,14 @@ from cartsignal.llm.text import slices
 
 #: An article or main element is the host's slot if it holds this share of the text that is not the template's.
 MOST = 0.7
-#: Text that fewer pages share is not taken for a template's.
-LEAST_PAGES = 5
+#: A repeated block is taken for the template's if its length, times the number of other pages, is so many characters:
+#: few pages can share a short text by chance.
+EVIDENCE = 16
+#: Deeper elements have the path of the one at this depth, as each path holds those around it.
+DEPTH = 128
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*(?:>|\Z)",
+    r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -107,7 +111,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
             outer.main |= tag == "main"
             outer.article, outer = True, outer.outer
     link = parent.link or tag == "a"
-    if tag in INLINE:
+    if tag in INLINE or parent.path.count("/") >= DEPTH:
         return _Element(tag, parent.path, dropped, part, link)
     return _Element(tag, f"{parent.path}/{'.'.join([tag, *names])}", dropped, part, link)
 
@@ -124,8 +128,11 @@ def _surrounding(parts: list[_Part], chars: int, article: bool) -> set[_Part | N
         if x.outer and (x.loose or x.main):
             within[x.outer] += within[x]
     found: set[_Part | None] = {None}
+    inner: dict[_Part | None, list[_Part]] = {}
+    for x in parts:
+        inner.setdefault(x.outer, []).append(x)
+    nearest = inner.get(None, [])
     while True:
-        nearest = [x for x in parts if x not in found and x.outer in found]
         likely = [x for x in nearest if x.main or (x.loose and (within[x] > chars or (x.article and not article)))]
         if not likely and not chars:
             likely = [x for x in nearest if within[x]]
@@ -133,8 +140,10 @@ def _surrounding(parts: list[_Part], chars: int, article: bool) -> set[_Part | N
             return found
         best = max(likely, key=lambda x: (x.main, x.article and not article, x.loose, within[x]))
         found.add(best)
+        within_best = inner.get(best, [])
+        nearest = [x for x in nearest if x is not best] + within_best
         chars += best.chars
-        article = article or (best.article and not any(x.article for x in parts if x.outer is best))
+        article = article or (best.article and not any(x.article for x in within_best))
 
 
 def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
@@ -143,6 +152,11 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
     stack, blocks, seen, text = [root], [], {}, []
     parts: list[_Part] = []
     plain, article = 0, False
+    opened: Counter[str] = Counter()
+
+    def leave(i: int) -> None:
+        opened.subtract(x.tag for x in stack[i:])
+        del stack[i:]
 
     def flush() -> None:
         if text:
@@ -175,9 +189,9 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
         if tag not in INLINE:
             flush()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    leave(i)
                     break
                 if tag in INLINE and stack[i].tag not in INLINE:
                     break
@@ -186,9 +200,9 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
             continue
         if tag not in INLINE:
             ends = ENDS.get(tag, ())
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened["p"] or any(opened[x] for x in ends) else ():
                 if stack[i].tag == "p" or stack[i].tag in ends:
-                    del stack[i:]
+                    leave(i)
                     break
                 if stack[i].tag in CONTAINERS or stack[i].tag in ("ul", "ol", "table", "dl"):
                     break
@@ -203,6 +217,7 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
             parts.append(element.part)
         article |= tag in ("article", "main") and not element.dropped and not element.part
         stack.append(element)
+        opened[tag] += 1
         if tag not in INLINE:
             seen[element.path] = seen.get(element.path, 0) + 1
     flush()
@@ -258,14 +273,19 @@ def _text_key(block: str, path: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{path} {block}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def main_text(page: str | None, slot: str | None, texts: Collection[int] = ()) -> str:
-    """The blocks of the article, two line feeds apart, without the template's ``texts``."""
+def main_text(page: str | None, slot: str | None, texts: Collection[int] = (), pages: int = 1) -> str:
+    """The blocks of the article, two line feeds apart, without the template's ``texts``.
+
+    ``pages`` is the number of different pages that the template was deduced from.
+    """
     blocks, _ = read_page(page or "")
     within = lambda path, top: path == top or path.startswith(top + "/")
     own = [x for x in blocks if slot is not None and within(x[1], slot)]
     own = own or [x for x in blocks if "/article" in x[1] or "/main" in x[1]] or blocks
-    left = [x for x in own if _text_key(*x) not in texts] if texts else own
-    return "\n\n".join(x for x, _ in left or own)
+    repeated = lambda x: (pages - 1) * len(x[0]) >= EVIDENCE and _text_key(*x) in texts
+    left = [x for x in own if not repeated(x)] if texts else own
+    stays, all_text = (sum(len(x) for x, _ in blocks) for blocks in (left, own))
+    return "\n\n".join(x for x, _ in (left if all_text - stays <= (pages - 1) * stays else own))
 
 
 def _elements(pages: DataFrame) -> DataFrame:
@@ -302,7 +322,7 @@ def _elements(pages: DataFrame) -> DataFrame:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each host: its frequent elements and text blocks with their equivalence class.
+    """The template of each host: its frequent elements and text blocks with their equivalence class, and its different pages.
 
     ``pages`` has ``host``, ``page`` (a hash that tells pages apart) and ``html``.
     """
@@ -320,9 +340,9 @@ def templates(pages: DataFrame) -> DataFrame:
     hosts = elements.where("path = '' AND text IS NULL").select("host", F.col("pages").alias("all"))
     distinct = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("distinct"))
     hosts = hosts.join(distinct, "host")
-    frequent = elements.join(hosts, "host").where(f"2 * pages >= all AND (text IS NULL OR distinct >= {LEAST_PAGES})")
+    frequent = elements.join(hosts, "host").where("2 * pages >= all")
     listed = F.collect_list(F.struct("path", "text", "class", "once", "chars"))
-    return frequent.groupBy("host").agg(listed.alias("template"))
+    return frequent.groupBy("host").agg(listed.alias("template"), F.max("distinct").alias("pages"))
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", content: str = "html") -> DataFrame:
@@ -345,10 +365,10 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", c
         return pa.array(rows, type=pa.struct([("slot", pa.string()), ("texts", pa.list_(pa.int64()))]))
 
     @F.arrow_udf("string")
-    def text(page: pa.Array, slot: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = zip(page, slot.to_pylist(), texts, strict=True)
-        return pa.array([main_text(p.as_py(), s, set(x.as_py() or ())) for p, s, x in rows], type=pa.string())
+    def text(page: pa.Array, slot: pa.Array, texts: pa.Array, pages: pa.Array) -> pa.Array:
+        rows = zip(page, slot.to_pylist(), texts, pages.to_pylist(), strict=True)
+        return pa.array([main_text(p.as_py(), s, set(x.as_py() or ()), n or 1) for p, s, x, n in rows], type=pa.string())
 
     # in a table its size is known, and Spark sends it to all tasks only if it is small
-    slots = kept_table(templates(pages).select("host", deduce("template").alias("found")).select("host", "found.*"), "slots")
-    return pages.join(slots, "host", "left").select("page_id", "url", text("html", "slot", "texts").alias("text"))
+    slots = kept_table(templates(pages).select("host", "pages", deduce("template").alias("found")).select("host", "pages", "found.*"), "slots")
+    return pages.join(slots, "host", "left").select("page_id", "url", text("html", "slot", "texts", "pages").alias("text"))

@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -256,6 +258,36 @@ def test_short_text_beside_a_long_one_is_kept(spark):
     assert {x.page_id: x.text for x in got} == {i: "\n\n".join(x) for i, x in enumerate(told)}
 
 
+def test_odd_markup_takes_little_time_and_memory():
+    # made-up pages with tags that are cut off or never closed
+    odd = {
+        "<p>Some text <p " + "x" * 60: ["Some text"],
+        "<p>a <b title='it" + " <i x" * 20_000: ["a"],
+        "<p>t</p>" + "<a href=\"x' >" * 20_001 + "u": ["t", "u"],
+        "<div class='a b'>" * 50_000 + "deep": ["deep"],
+        "<font>" * 20_000 + "<li>x</i>" * 20_000: ["x"] * 20_000,
+        "<div class='ad'>" * 20_000 + "only text": ["only text"],
+        "<div>" * 20_000 + "</p></section>" * 20_000 + "end": ["end"],
+    }
+    for page, want in odd.items():
+        tracemalloc.start()
+        start = time.process_time()
+        assert [x for x, _ in pages.read_page(page)[0]] == want
+        assert time.process_time() - start < 20 and tracemalloc.get_traced_memory()[1] < 100e6
+        tracemalloc.stop()
+
+
+def test_two_pages_share_a_template_but_copies_do_not(spark):
+    # made-up pages: two of one host with a common notice, and two copies of which one has a further line
+    page = "<body><div class='c'><h2>{0}</h2><p>{1}</p><div class='q'>Read us every day</div></div></body>"
+    rows = [(i, f"http://e.example/{i}", page.format(f"Title {i}", f"Some long text of page {i}.")) for i in range(2)]
+    copy = "<body><div class='c'><p>One story, told at length.</p></div>{0}</body>"
+    rows += [(i, f"http://f.example/{i}", copy.format("<p>More.</p>" if i == 3 else "")) for i in (2, 3)]
+    got = {x.page_id: x.text for x in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (0, 1)] == [f"Title {i}\n\nSome long text of page {i}." for i in range(2)]
+    assert got[2] == "One story, told at length." and got[3] == "One story, told at length.\n\nMore."
+
+
 def test_texts_without_id_are_told_apart(spark):
     # made-up words, of which some have equal 32-bit hashes
     words = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
