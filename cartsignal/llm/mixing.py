@@ -70,7 +70,8 @@ def mix_sources(
     Give ``repeats`` (most passes over any source) or ``entropy`` (in nats), and optionally a ``budget`` in words.
     """
     docs = docs.drop("epoch", "position")
-    place = F.expr(f"pmod(xxhash64({seed}, {', '.join(f'`{c}`' for c in docs.columns)}), {_PLACES})")
+    hashed = ", ".join(f"`{x.name}`" for x in docs.schema if "map<" not in x.dataType.simpleString())  # maps have no hash
+    place = F.expr(f"pmod(xxhash64({seed}, {hashed}), {_PLACES})")
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     narrow = kept_table(docs.select(F.col(source).alias("from"), words.alias("words"), place.alias("place")), "places")
     sources = kept_table(narrow.groupBy("from").agg(F.sum("words").alias("words")), "sources")

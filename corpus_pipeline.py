@@ -1,7 +1,11 @@
 """Preparation of a text corpus for training: quality, near copies, shared passages, source mix, packing.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is stored and read again as the next stage's
-``docs``. All stages but the last return the columns of the table ``documents``.
+``docs``. All stages but the last return the columns they were given, whatever their names, with ``text`` and ``n_chars`` as
+they are after the stage.
+
+Defined cases: a null or blank text is rejected by the first stage; a null id is an id like others and comes last; of repeated
+rows one stays; a null source is a source of its own; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,9 +18,20 @@ from cartsignal.llm.repeats import kept_table
 from cartsignal.session import table_path
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but those ``used`` in a struct, where no result can replace them."""
+    others = [f"`{x}`" for x in docs.columns if x not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _together(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again."""
+    return rows.select(*(F.col(x) if x in used else F.col("_others").getField(x).alias(x) for x in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not repeat themselves and have at least 50 words."""
-    return quality.with_quality(docs).where("kept").select(*docs.columns)
+    return _together(quality.with_quality(_apart(docs, "text")).where("kept"), docs, "text")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,15 +44,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without the passages of 50 words that an earlier document has; emptied documents go."""
-    left = passages.without_shared_passages(docs, length=50, carry=("lang", "source"))
-    left = left.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*docs.columns)
+    """Texts without the passages of 50 words that an earlier document has; documents left without a word go."""
+    left = passages.without_shared_passages(_apart(docs, "doc_id", "text"), length=50, carry=("_others",))
+    left = left.where("n_words > n_removed").withColumn("n_chars", F.length("text").cast("long"))
+    return _together(left, docs, "doc_id", "text", "n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources flattened as far as no document is used more than twice; rows are in the order of the mix."""
-    return mixing.mix_sources(docs, repeats=2.0).orderBy("position").select(*docs.columns)
+    own = {x: f"_own_{x}" for x in ("epoch", "position")}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(own), repeats=2.0).orderBy("position").drop(*own)
+    return mixed.withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -313,6 +313,27 @@ def test_mixed_rows_are_stored_in_the_order_of_the_mix(spark):
     assert all(a != b for a, b in zip(got, got[1:]))
 
 
+def test_stages_keep_all_columns_and_whole_documents(spark):
+    # made-up texts, with further columns whose names the stages use themselves
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = text(60)
+    own = [text(80), f"{text(70)} {passage}", f"\n{passage}", f"{text(55)}\n{passage} {text(5)}", "too short", None, "same " * 99]
+    rows = [(i, x, "en", f"s{i % 2}", len(x or ""), f"http://{i}", i, f"p{i}", {"k": i}, True) for i, x in enumerate(own)]
+    names = "doc_id long, text string, lang string, source string, n_chars long, url string, n_words int, position string, tags map<string, int>, kept boolean"
+    docs = spark.createDataFrame(rows, names)
+    good = corpus_pipeline.keep_good(spark, docs, "")
+    assert sorted(good.collect()) == rows[:4]
+    left = corpus_pipeline.drop_shared_passages(spark, repeats.kept_table(corpus_pipeline.keep_one_of_similar(spark, good, ""), "one"), "")
+    found = {x.doc_id: x for x in left.collect()}
+    assert left.columns == docs.columns and set(found) == {0, 1, 3}
+    assert words(found[3].text) == [x for x in words(own[3]) if x not in words(passage)] and found[3].n_chars == len(found[3].text)
+    mixed = corpus_pipeline.mix(spark, repeats.kept_table(left, "left"), "")
+    assert mixed.columns == docs.columns and {x.position for x in mixed.collect()} == {"p0", "p1", "p3"}
+    packed = corpus_pipeline.pack(spark, repeats.kept_table(mixed, "mixed"), "")
+    assert {x.doc_id for x in packed.collect()} == {0, 1, 3}
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
