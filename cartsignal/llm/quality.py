@@ -86,8 +86,8 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
-    ends = ends - (data[ends - 1] == 10) if len(ends) else ends
+    ends = np.append(starts, len(data))[1:]
+    ends = ends - (data[ends - 1] == 10)
     ends = np.maximum(ends, starts)
     of = np.searchsorted(offsets, starts, side="right") - 1
     begun = prefix(np.bincount(words.starts, minlength=len(data)) > 0)
