@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cartsignal.functions.columns import ORDER, count_where
 from cartsignal.functions.frame import Frame
@@ -51,6 +53,28 @@ def profile_table(df: DataFrame, table: str, columns: Sequence[str] | None = Non
     return stats.select("table_name", "column_name", type_col.alias("data_type"), "row_count", "distinct_count", "null_count")
 
 
+def column_figures(df: DataFrame, table: str) -> DataFrame:
+    """Per column: rows, NULLs, different values, the sum of a numeric column, and the least and greatest text, date or time."""
+    parts = []
+    for field in df.schema.fields:
+        value, numeric = F.col("value"), isinstance(field.dataType, NumericType)
+        bound = lambda figure: F.lit(None).cast("string") if numeric else figure.cast("string")
+        parts.append(
+            df.groupBy(F.col(field.name).alias("value"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                (F.sum(value * F.col("n")).cast("double") if numeric else F.lit(None).cast("double")).alias("total"),
+                bound(F.min("value")).alias("lowest"),
+                bound(F.max("value")).alias("highest"),
+            )
+            .select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def grain_audit(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Rows against distinct key values (NULL counting as a value) and keys that repeat."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -48,32 +48,6 @@ def ingest_users(spark: SparkSession, source: str, target: str) -> DataFrame:
     return spark.read.schema(USERS_SCHEMA).parquet(target)
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    sep: str = ",",
-    header: bool = True,
-    encoding: str = "UTF-8",
-) -> DataFrame:
-    """Typed scan of delimited text (comma or pipe, with or without header, UTF-8 or GBK).
-
-    Values that do not fit the schema become NULL instead of failing the scan.
-    Non-Unicode encodings such as GBK need ``spark.sql.legacy.javaCharsets`` on,
-    which is switched on here for the session.
-    """
-    if encoding.upper().replace("-", "") not in ("UTF8", "UTF16", "USASCII", "ISO88591"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 def export_csv(
     df: DataFrame,
     path: str,
