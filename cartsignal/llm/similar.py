@@ -3,8 +3,9 @@
 1. Every text becomes its set of word n-grams. Equal sets are one entry from here on.
 2. Sets that share a band of minimum hashes are brought into one cluster. The number of bands follows from the
    threshold: a pair at the threshold is missed with a probability below one in ten million.
-3. Each cluster is split into groups of similar sets with a bounded number of n-grams. A group is stored with the
-   union of its n-grams, the matrix of groups and tokens.
+3. Each cluster is split into groups of similar sets. Sets that share their first band go to one group, and a group with too
+   many n-grams is split further by a hash, so a group's size stays near the limit however many copies a text has. A group is
+   stored with the union of its n-grams, the matrix of groups and tokens.
 4. A set is held against the union of a group first: no member can share more n-grams with it than the union does.
    Only groups that reach the threshold by this bound are opened, and their members compared exactly.
 
@@ -109,7 +110,7 @@ def _tokens(docs: DataFrame, size: int) -> DataFrame:
                 [*(batch.column(k) for k in ("cluster", "group", "set")), column], ["cluster", "group", "set", "tokens"]
             )
 
-    return docs.mapInArrow(spell, "cluster long, group int, set long, tokens binary")
+    return docs.mapInArrow(spell, "cluster long, group long, set long, tokens binary")
 
 
 class _Group:
@@ -158,6 +159,15 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _dealt(near: DataFrame) -> DataFrame:
+    """``near`` with the ``group`` of each set within its cluster."""
+    limit = lambda: F.ceil(F.sum("n") / GROUP_TOKENS)
+    parts = near.groupBy("cluster").agg(limit().alias("parts"))
+    near = near.join(parts, "cluster").withColumn("part", F.expr("pmod(bands[0], parts)"))
+    splits = near.groupBy("cluster", "part").agg(limit().alias("splits"))
+    return near.join(splits, ["cluster", "part"]).withColumn("group", F.expr("part + parts * pmod(xxhash64(set), splits)"))
+
+
 def similar_documents(
     docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -179,8 +189,7 @@ def similar_documents(
     near = kept_table(
         clusters.withColumnRenamed("node", "set").withColumnRenamed("component", "cluster").join(sets, "set"), "near-sets"
     )
-    sizes = near.groupBy("cluster").agg(F.ceil(F.sum("n") / GROUP_TOKENS).cast("int").alias("parts"))
-    near = near.join(sizes, "cluster").select(*DOCUMENT, "set", "cluster", F.expr("cast(pmod(bands[0], parts) as int)").alias("group"))
+    near = _dealt(near).select(*DOCUMENT, "set", "cluster", "group")
     tokens = _tokens(docs.join(near, DOCUMENT), size)
     members = F.collect_list(F.struct("set", "tokens")).alias("members")
     grouped = kept_table(tokens.groupBy("cluster", "group").agg(members), "groups")

@@ -107,6 +107,32 @@ def test_similar_documents(docs, rows):
     assert Counter((x.doc_id, x.n_shingles, x.component_id) for x in got) == want
 
 
+def test_a_large_cluster_has_no_large_group(spark):
+    # most near copies have the same first band
+    rows = [(i, 1 if i < 5000 else 2, 300, [7 if i % 20 else i]) for i in range(6000)]
+    near = spark.createDataFrame(rows, "set long, cluster long, n long, bands array<long>")
+    groups = similar._dealt(near).groupBy("cluster", "group").agg(F.sum("n").alias("n"), F.count("*").alias("sets")).collect()
+    assert sum(x.sets for x in groups) == 6000
+    assert max(x.n for x in groups) < 1.5 * similar.GROUP_TOKENS and len(groups) < 60
+
+
+def test_links_between_the_groups_of_a_cluster(spark, monkeypatch):
+    # made-up copies of one text, each a little different from the one before
+    monkeypatch.setattr(similar, "GROUP_TOKENS", 2000)
+    rng, text, rows = random.Random(1), [f"w{i}" for i in range(200)], []
+    for i in range(150):
+        text[rng.randrange(200)] = f"x{i}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(x[j : j + 5]) for j in range(196)} for x in (t.split(" ") for _, t in rows)]
+    group = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                group = [group[j] if x == group[i] else x for x in group]
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.component_id for x in got} == {i: min(k for k in range(150) if group[k] == group[i]) for i in range(150)}
+
+
 @pytest.fixture(scope="module")
 def encoded(rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
