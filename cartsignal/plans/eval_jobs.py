@@ -9,7 +9,7 @@ from cartsignal.operators import baseline, labels, metrics, recommend
 from cartsignal.operators.timesplit import label_window
 from cartsignal.plans.defaults import TARGET_CATEGORY, train_frame
 from cartsignal.session import fresh_dir
-from cartsignal.sources.ingest import export_csv
+from cartsignal.sources.ingest import publish
 from cartsignal.sources.tables import ShopTables
 
 
@@ -72,6 +72,4 @@ def recommend_above_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     preds = combine_predictions(spark, folder)
     cutoff = metrics.best_cutoff(preds, buyers, pairs)
     recs = recommend.recommend_above(preds, cutoff)
-    ordered = recs.orderBy(F.col("buy_prob").desc(), F.col("user_id")).select("user_id", "item_id")
-    export_csv(ordered, fresh_dir(spark, "recommendations"), header=True)
-    return recs
+    return publish(recs, fresh_dir(spark, "recommendations"), [F.desc("buy_prob"), "user_id"])

@@ -11,7 +11,7 @@ from cartsignal.operators.joins import restrict_to_cohort
 from cartsignal.operators.timesplit import history, label_window
 from cartsignal.plans.defaults import SEED, TARGET_CATEGORY, score_frame, train_frame
 from cartsignal.session import fresh_dir
-from cartsignal.sources.ingest import export_csv, materialize
+from cartsignal.sources.ingest import materialize, publish
 from cartsignal.sources.tables import ShopTables
 
 N_STEPS = 500
@@ -98,14 +98,9 @@ def sequence_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _item_model(t, frame, items, data, base: str):
-    firsts = labels.first_orders(t.actions, frame, TARGET_CATEGORY)
-    in_vocab = firsts.join(F.broadcast(items.select(F.col("value").alias("first_item"), "index")), "first_item")
-    train = data.where(F.col("split") == "train").join(in_vocab, "user_id").select("pooled", F.col("index").alias("label"))
-    # one empty history for each item, so items that no buyer of the training half chose are known as well
-    width = len(data.select("pooled").first()["pooled"])
-    empty = items.select(F.array_repeat(F.lit(0.0), width).alias("pooled"), F.col("index").alias("label"))
-    model = models.fit_sequence_item(train.union(empty), items.count())
-    return models.save_model(model, f"{base}/item")
+    examples = models.item_examples(data, labels.first_orders(t.actions, frame, TARGET_CATEGORY), items)
+    examples = materialize(examples, f"{base}/item_examples")
+    return models.save_model(models.fit_sequence_item(examples, items.count()), f"{base}/item")
 
 
 def _best_items(model, pooled: DataFrame, items: DataFrame) -> DataFrame:
@@ -159,6 +154,4 @@ def sequence_recommendations(spark: SparkSession, folder: str) -> DataFrame:
         .join(_best_items(item_model, pooled, items).select("user_id", "best_item"), "user_id")
     )
     recs = recommend.recommend_above(pred, cutoff)
-    ordered = recs.orderBy(F.col("buy_prob").desc(), F.col("user_id")).select("user_id", "item_id")
-    export_csv(ordered, f"{base}/recommendations", header=True)
-    return recs
+    return publish(recs, f"{base}/recommendations", [F.desc("buy_prob"), "user_id"])

@@ -81,3 +81,13 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     parts = list(partition_by or [])
     stored = StructType([f for f in df.schema.fields if f.name not in parts] + [df.schema[p] for p in parts])
     return df.sparkSession.read.schema(stored).parquet(path).select(*df.columns)
+
+
+def publish(recommendations: DataFrame, path: str, order_by: Sequence) -> DataFrame:
+    """Compute a list of recommendations once: stored as a table, and as an ordered CSV file of users and items.
+
+    Returns the stored table, so that file and result are the same list.
+    """
+    stored = materialize(recommendations, f"{path}/table")
+    export_csv(stored.orderBy(*order_by).select("user_id", "item_id"), f"{path}/csv")
+    return stored

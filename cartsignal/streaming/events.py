@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import ORDER, instant_to_ntz, ntz_to_instant
 from cartsignal.operators.sessions import session_index
+from cartsignal.session import read_or_empty
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 
 LATENESS = "2 days"
@@ -70,10 +71,17 @@ def _run(agg: DataFrame, mode: str, out: str, checkpoint: str):
 
 
 def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id int")
+    return read_or_empty(spark, out, f"{schema}, batch_id int")
+
+
+def emitted_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The sessions that the stream has closed so far."""
+    return _read_batches(spark, out, SESSIONS_SCHEMA).drop("batch_id")
+
+
+def emitted_hours(spark: SparkSession, out: str) -> DataFrame:
+    """The hours that the stream has completed so far."""
+    return _read_batches(spark, out, HOURLY_SCHEMA).drop("batch_id")
 
 
 # --- running per-user, per-action counts -------------------------------------------------
@@ -130,7 +138,7 @@ def finish_sessions(spark: SparkSession, events: DataFrame, out: str, gap_second
     user's events after their last emitted session; those are sessionized in
     batch.
     """
-    emitted = _read_batches(spark, out, SESSIONS_SCHEMA).select(*[c.split()[0] for c in SESSIONS_SCHEMA.split(", ")])
+    emitted = emitted_sessions(spark, out)
     last = emitted.groupBy("user_id").agg(F.max("session_end").alias("_closed_until"))
     tail = events.join(last, "user_id", "left").where(
         F.col("_closed_until").isNull() | (F.col("ts") > F.col("_closed_until"))
@@ -180,7 +188,7 @@ def run_hourly_category_orders(spark: SparkSession, source: str, out: str, check
 
 def finish_hourly(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
     """Emitted hours plus the hours still open at the end of a bounded replay, computed in batch."""
-    emitted = _read_batches(spark, out, HOURLY_SCHEMA).select("hour_start", "category", "orders", "buyers")
+    emitted = emitted_hours(spark, out)
     orders = events.where(F.col("action") == ORDER).withColumn(
         "hour_start", F.timestamp_add("HOUR", F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "ts"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     )

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartsignal.operators.sessions import session_index
@@ -80,3 +81,37 @@ def test_sessions_resume_and_finish_like_batch(spark):
     assert got == want
     # the late row of the second file joined user 1's first session
     assert (1, datetime(2016, 3, 1, 10, 0), datetime(2016, 3, 1, 10, 20), 3, 1) in got
+
+
+def test_streams_emit_all_that_can_no_longer_change(spark):
+    # made-up log of nine days, read one day at a time; nothing is finished in batch
+    start, rows = datetime(2016, 3, 1), []
+    for i in range(9 * 24 * 6):
+        at = start + timedelta(minutes=10 * i + i % 7)
+        rows.append((i // 5 % 4, i % 30, at, None, 4 if i % 3 == 0 else 1, 8 + i % 2, 5))
+    base = fresh_dir(spark, "test_stream_emits")
+    for day in range(9):
+        _write(spark, rows[day * 144 : (day + 1) * 144], f"{base}/source", f"day{day}")
+    glob, log = f"{base}/source/*/*.parquet", spark.createDataFrame(rows, ACTIONS_SCHEMA)
+    final = max(x[2] for x in rows) - timedelta(days=2)
+
+    events.run_session_windows(spark, glob, f"{base}/sessions", f"{base}/sessions-state", files_per_batch=1)
+    sessions = log.join(session_index(log), ["user_id", "ts"]).groupBy("user_id", "session_id")
+    sessions = sessions.agg(F.min("ts").alias("a"), F.max("ts").alias("b"), F.count("*").alias("n"), F.count_if(F.expr("action = 4")).alias("o"))
+    closed = [tuple(x) for x in sessions.drop("session_id").collect() if x.b + timedelta(minutes=30) < final]
+    assert sorted(map(tuple, events.emitted_sessions(spark, f"{base}/sessions").collect())) == sorted(closed) and len(closed) > 100
+
+    events.run_hourly_category_orders(spark, glob, f"{base}/hours", f"{base}/hours-state", files_per_batch=1)
+    hours = log.where("action = 4").groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("h"), "category")
+    hours = hours.agg(F.count("*").alias("n"), F.count_distinct("user_id").alias("u")).collect()
+    got = {tuple(x) for x in events.emitted_hours(spark, f"{base}/hours").collect()}
+    last_order = max(x[2] for x in rows if x[4] == 4) - timedelta(days=2)
+    assert got == {tuple(x) for x in hours if x.h + timedelta(hours=1) <= last_order} and len(got) > 200
+
+
+def test_only_a_missing_folder_counts_as_empty(spark, tmp_path):
+    assert events.emitted_hours(spark, str(tmp_path / "none")).count() == 0
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part.parquet").write_text("no table")
+    with pytest.raises(Exception, match="part.parquet"):
+        events.emitted_hours(spark, str(tmp_path / "broken")).collect()
