@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsignal.functions.columns import ACTION_CODE, ORDER, count_where, ratio, seconds_between
+from cartsignal.functions.columns import ACTION_CODE, ORDER, count_where, monday_of, ratio, seconds_between
 from cartsignal.functions.frame import Frame
 from cartsignal.operators.joins import single_row
 from cartsignal.operators.labels import brand_vocabulary
@@ -88,3 +88,29 @@ def candidate_coverage(actions: DataFrame, frame: Frame, target: int, longest: i
         "covered_buyers",
         ratio(F.col("covered_buyers"), all_buyers).alias("buyer_coverage"),
     )
+
+
+def purchase_funnel(actions: DataFrame) -> DataFrame:
+    """Per category and week of first view: how many pairs go on from view to cart to order, and how long that takes.
+
+    Each step keeps the first event that does not come before the step before it. Only cart adds and orders, which are few, are
+    joined to the first views, so no pair's events are sorted.
+    """
+    pair, ts = ["user_id", "item_id", "category"], F.col("ts")
+    rows = lambda action: actions.where(F.col("action") == action).select(*pair, "ts")
+    viewed = rows(ACTION_CODE["view"]).groupBy(pair).agg(F.min("ts").alias("viewed"))
+    carted = rows(CART).join(viewed, pair).where(ts >= F.col("viewed")).groupBy(pair).agg(F.min("ts").alias("carted"))
+    ordered = rows(ORDER).join(viewed, pair).where(ts >= F.col("viewed")).join(carted, pair, "left")
+    ordered = ordered.groupBy(pair).agg(F.min(F.when(ts >= F.col("carted"), ts)).alias("ordered"), F.lit(1).alias("bought"))
+    steps = viewed.join(carted, pair, "left").join(ordered, pair, "left")
+    found = steps.groupBy("category", monday_of("viewed").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("viewed"),
+        F.count("carted").alias("carted"),
+        F.count("ordered").alias("ordered"),
+        count_where(F.col("ordered").isNull() & F.col("bought").isNotNull()).alias("direct_orders"),
+        F.median(seconds_between("viewed", "ordered") / 3600.0).alias("median_hours"),
+    )
+    rates = {"cart_rate": ratio("carted", "viewed"), "order_rate": ratio("ordered", "carted")}
+    return found.withColumns(rates).select(
+        "category", "week_start", "viewed", "carted", "ordered", "direct_orders", "cart_rate", "order_rate", "median_hours"
+    )

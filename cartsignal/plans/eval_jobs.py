@@ -39,6 +39,13 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.roc_curve(_buy_scores(ShopTables(spark, folder).actions), "buy_prob", "label")
 
 
+def item_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a higher item probability means that the predicted item is right, over buyers of vocabulary items only."""
+    vocabulary = labels.item_vocabulary(ShopTables(spark, folder).actions, train_frame(), TARGET_CATEGORY, 100)
+    known = vocabulary.select(F.col("value").alias("true_item"))
+    return metrics.roc_curve(combine_predictions(spark, folder).join(known, "true_item", "left_semi"), "item_prob", "hit")
+
+
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact area under the ROC curve of the baseline buy score."""
     return metrics.roc_auc(_buy_scores(ShopTables(spark, folder).actions), "buy_prob", "label")

@@ -99,3 +99,8 @@ def user_item_recency(spark: SparkSession, folder: str) -> DataFrame:
 def brand_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each user acts on each of the 20 busiest brands than all users do."""
     return baskets.brand_affinity(ShopTables(spark, folder).actions, train_frame())
+
+
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many viewed items of each week and category were put in the cart and then ordered."""
+    return baskets.purchase_funnel(ShopTables(spark, folder).actions)
