@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import parse_iso_date
 from cartsignal.session import table_path
@@ -22,8 +23,9 @@ def read_actions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_users_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The user file exactly as stored (registration date as text)."""
-    return spark.read.schema(USERS_RAW_SCHEMA).parquet(path)
+    """The user file with the registration date as text, whether it is stored as text or, after an import, as a date."""
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(x.name).cast(x.dataType) for x in USERS_RAW_SCHEMA])
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.operators.profile import column_figures
 from cartsignal.sources import textfiles
+from cartsignal.sources.tables import read_users
 
 AGES = ["16-25岁", " 26-35岁 ", 'a "quoted", age', "two\nlines", "two\r\nlines", "a\rb", "\\", '\\"', '"', "😀 15岁以下", "", None, "-1"]
 
@@ -25,6 +26,7 @@ def test_users_survive_any_encoding(spark, tmp_path):
     valid = lambda text: datetime.date.fromisoformat(text) if text == "2016-02-01" else None
     want = [(i, age or None, sex, level, valid(date)) for i, age, sex, level, date in [*rows, rows[0]]]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, read_users(spark, str(tmp_path / "typed")).collect()), key=str) == sorted(want, key=str)
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
