@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import ORDER, count_where, ntz, ratio
 from cartsignal.functions.frame import TS_FORMAT
-from cartsignal.operators.intent import CART, CLICK, FOLLOW, default_guards, default_triggers, intent_probability, select_by_rules
+from cartsignal.operators.intent import (
+    CART,
+    CLICK,
+    FOLLOW,
+    INTENT_COLUMNS,
+    default_guards,
+    default_triggers,
+    intent_probability,
+    select_by_rules,
+)
 from cartsignal.operators.metrics import blended_parts
 from cartsignal.operators.sessions import session_index
 
@@ -101,6 +110,13 @@ class Replay:
         orders = self.actions.where((F.col("action") == ORDER) & (F.col("category") == self.target))
         return orders.select("user_id", "item_id", F.explode(later).alias("cutoff")).select(PAIR).distinct()
 
+    def training_pairs(self, days: int = 16) -> DataFrame:
+        """Per cutoff, the target pairs active in the ``days`` before it, with their intent measures and whether they were bought."""
+        pairs = self._before(days).where(F.col("category") == self.target).select(PAIR).distinct()
+        rows = pairs.join(self.intent_measures(), PAIR, "left").join(self.bought().withColumn("label", F.lit(1)), PAIR, "left")
+        rows = rows.fillna(0, [c for c in (*INTENT_COLUMNS, "label") if c != "fri_share7"])
+        return rows.select(F.to_date("cutoff").alias("cutoff"), "user_id", "item_id", *INTENT_COLUMNS, "label")
+
     def scores(self) -> DataFrame:
         """One row per cutoff and method with the blended score of its list and the counts behind it."""
         bought = self.bought()

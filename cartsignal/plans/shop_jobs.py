@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.operators import baskets, encoding, labels, tastes, validate
+from cartsignal.operators import baskets, drift, encoding, journeys, labels, patterns, tastes, validate
 from cartsignal.operators.replay import Replay
 from cartsignal.operators.timesplit import history
 from cartsignal.plans.defaults import TARGET_CATEGORY, score_frame, train_frame
@@ -75,10 +75,19 @@ def recommend_from(path: str, k: int) -> DataFrame:
 
 def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Blended scores of the rule and the activity recommendations at every Saturday from 2016-02-20 to 2016-04-09."""
+    return _replay(spark, folder).scores()
+
+
+def _replay(spark: SparkSession, folder: str) -> Replay:
     t = ShopTables(spark, folder)
     last = train_frame().cutoff
     cutoffs = [last - timedelta(weeks=i) for i in range((last - datetime(2016, 2, 20)).days // 7 + 1)]
-    return Replay(t.actions, t.users, cutoffs, TARGET_CATEGORY).scores()
+    return Replay(t.actions, t.users, cutoffs, TARGET_CATEGORY)
+
+
+def rolling_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate pairs of the same Saturdays with intent measures and labels: more buyers to learn from than one week has."""
+    return materialize(_replay(spark, folder).training_pairs(), fresh_dir(spark, "rolling_training_pairs"), ["cutoff"])
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +113,32 @@ def brand_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many viewed items of each week and category were put in the cart and then ordered."""
     return baskets.purchase_funnel(ShopTables(spark, folder).actions)
+
+
+def purchase_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent orders of actions over users' recent sessions, and how much more often those users buy.
+
+    The patterns, and which of them each user matches, are stored as features for the sequence models.
+    """
+    actions, base = ShopTables(spark, folder).actions, fresh_dir(spark, "purchase_patterns")
+    sequences = materialize(patterns.session_sequences(actions, train_frame(), TARGET_CATEGORY), f"{base}/sequences")
+    frequent = materialize(patterns.frequent_patterns(sequences), f"{base}/patterns")
+    matched = materialize(patterns.matched_patterns(sequences, frequent), f"{base}/users")
+    return patterns.pattern_lift(matched, labels.user_labels(actions, train_frame(), TARGET_CATEGORY))
+
+
+def related_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For each target item, the ten items that users most often look at in the same sessions."""
+    return journeys.related_items(ShopTables(spark, folder).actions, TARGET_CATEGORY)
+
+
+def module_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The page modules through which users first and last clicked on the items that they ordered."""
+    return journeys.module_attribution(ShopTables(spark, folder).actions)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the pair model's features have moved between the training and the scoring cutoff."""
+    actions, base = ShopTables(spark, folder).actions, fresh_dir(spark, "feature_drift")
+    (train, names), (score, _) = (drift.pair_feature_counts(actions, x, TARGET_CATEGORY) for x in (train_frame(), score_frame()))
+    return drift.stability(materialize(train, f"{base}/train"), materialize(score, f"{base}/score"), names)
