@@ -6,7 +6,8 @@ directions; links are flat arrays. A search starts from the top layer and follow
 at a time. The shards' results are merged. An extra coordinate makes inner product order equal to distance order, so
 vectors of any length can be linked by nearness.
 
-The graph only chooses candidates; their scores are exact, in double precision.
+The graph only chooses candidates, in single precision, with vectors and queries scaled to a largest component of 1; their
+scores are exact, in double precision. Among equal scores a search goes on with the smaller ids.
 
 Defined cases: a vector that is null, zero, or has null or non-finite components takes no part, nor as a query; equal
 vectors are one node, and ties go to smaller ids; repeated rows count once; vectors of different dimension are not
@@ -81,16 +82,25 @@ def _links(points: np.ndarray) -> np.ndarray:
     return links
 
 
+def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Vectors in single precision, divided by the largest component of all (or of each, along ``axis``)."""
+    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+
+
 class Graph:
-    """The vectors of a shard, ordered so that each layer is a prefix, and the links of each layer."""
+    """The vectors of a shard, ordered so that each layer is a prefix, and the links of each layer.
+
+    ``ranks`` says which of two vectors comes first if their scores are equal.
+    """
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]) -> None:
-        self.vectors, self.layers = vectors, layers
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], ranks: np.ndarray | None = None) -> None:
+        self.vectors, self.layers, self.single = vectors, layers, _scaled(vectors)
+        self.ranks = np.arange(len(vectors)) if ranks is None else ranks
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> Graph:
         """``vectors`` in random order."""
-        single = vectors.astype(np.float32)
+        single = _scaled(vectors)
         squares = (single**2).sum(axis=1)
         points = np.column_stack([single, np.sqrt(np.maximum(squares.max() - squares, 0))])
         sizes = [len(points)]
@@ -99,51 +109,58 @@ class Graph:
         return cls(vectors, [_links(points[:n]) for n in sizes])
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and exact scores of the nearest k found for each query; -1 fills a row."""
-        vectors, few = self.vectors.astype(np.float32), queries.astype(np.float32)
+        """Places and exact scores of the candidates for the nearest k of each query, in any order; -1 fills a row."""
+        few = _scaled(queries, axis=1)
         width = max(WIDTH, 2 * k)
         top = len(self.layers[-1])
         found = np.tile(np.arange(top), (len(few), 1))
-        score = few @ vectors[:top].T
+        order = _order(few @ self.single[:top].T, self.ranks[:top])
         for links in reversed(self.layers):
-            found, score = _follow(vectors[: len(links)], links, few, found, score, width)
+            found, order = self._follow(links, few, found, order, width)
         exact = np.einsum("qd,qkd->qk", queries, self.vectors[np.maximum(found, 0)])
-        exact[found < 0] = -np.inf
-        order = np.argsort(-exact, axis=1, kind="stable")[:, : max(k, 1)]
-        return np.take_along_axis(found, order, axis=1), np.take_along_axis(exact, order, axis=1)
-
-
-def _follow(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, found: np.ndarray, score: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Follow links from the candidates ``found`` until the best ``width`` have all been followed."""
-    n, rows, step = len(vectors), np.arange(len(queries))[:, None], 4
-    seen = np.zeros((len(queries), n + 1), dtype=bool)
-    seen[:, n] = True
-    if found.shape[1] > width:
-        best = np.argpartition(-score, width - 1, axis=1)[:, :width]
-        found, score = np.take_along_axis(found, best, axis=1), np.take_along_axis(score, best, axis=1)
-    seen[rows, np.where(found < 0, n, found)] = True
-    followed = found < 0
-    while not followed.all():
-        next_ = np.argpartition(np.where(followed, np.inf, -score), min(step, found.shape[1]) - 1, axis=1)[:, :step]
-        use = ~np.take_along_axis(followed, next_, axis=1)
-        np.put_along_axis(followed, next_, True, axis=1)
-        near = np.where(use[:, :, None], links[np.take_along_axis(found, next_, axis=1)], -1).reshape(len(queries), -1)
-        near = np.where(near < 0, n, near)
-        near = np.where(seen[rows, near], n, near)
-        near.sort(axis=1)
-        near[:, 1:][near[:, 1:] == near[:, :-1]] = n
-        seen[rows, near] = True
-        new = np.einsum("qd,qkd->qk", queries, vectors[np.minimum(near, n - 1)], optimize=False)
-        new[near == n] = -np.inf
-        found = np.concatenate([found, np.where(near == n, -1, near)], axis=1)
-        score = np.concatenate([score, new], axis=1)
-        followed = np.concatenate([followed, near == n], axis=1)
+        return found, exact
+
+    def _follow(
+        self, links: np.ndarray, queries: np.ndarray, found: np.ndarray, order: np.ndarray, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Follow links from the candidates ``found`` until the first ``width`` in ``order`` have all been followed."""
+        n, rows, step = len(links), np.arange(len(queries))[:, None], 4
+        seen = np.zeros((len(queries), n + 1), dtype=bool)
+        seen[:, n] = True
         if found.shape[1] > width:
-            best = np.argpartition(-score, width - 1, axis=1)[:, :width]
-            found, score, followed = (np.take_along_axis(x, best, axis=1) for x in (found, score, followed))
-    return found, score
+            best = np.argpartition(order, width - 1, axis=1)[:, :width]
+            found, order = np.take_along_axis(found, best, axis=1), np.take_along_axis(order, best, axis=1)
+        seen[rows, np.where(found < 0, n, found)] = True
+        followed = found < 0
+        while not followed.all():
+            next_ = np.argpartition(np.where(followed, _LAST, order), min(step, found.shape[1]) - 1, axis=1)[:, :step]
+            use = ~np.take_along_axis(followed, next_, axis=1)
+            np.put_along_axis(followed, next_, True, axis=1)
+            near = np.where(use[:, :, None], links[np.take_along_axis(found, next_, axis=1)], -1).reshape(len(queries), -1)
+            near = np.where(near < 0, n, near)
+            near = np.where(seen[rows, near], n, near)
+            near.sort(axis=1)
+            near[:, 1:][near[:, 1:] == near[:, :-1]] = n
+            seen[rows, near] = True
+            node = np.minimum(near, n - 1)
+            new = _order(np.einsum("qd,qkd->qk", queries, self.single[node], optimize=False), self.ranks[node])
+            new[near == n] = _LAST
+            found = np.concatenate([found, np.where(near == n, -1, near)], axis=1)
+            order = np.concatenate([order, new], axis=1)
+            followed = np.concatenate([followed, near == n], axis=1)
+            if found.shape[1] > width:
+                best = np.argpartition(order, width - 1, axis=1)[:, :width]
+                found, order, followed = (np.take_along_axis(x, best, axis=1) for x in (found, order, followed))
+        return found, order
+
+
+_LAST = np.iinfo(np.int64).max
+
+
+def _order(score: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whole numbers that rise as scores fall, and with the rank among equal scores."""
+    bits = (score + np.float32(0)).view(np.int32).astype(np.int64)  # the sum makes -0 a 0
+    return (np.where(bits < 0, bits + (1 << 31), -bits) << 32) + ranks
 
 
 def build_index(vectors: DataFrame, k: int) -> DataFrame:
@@ -217,11 +234,12 @@ def nearest(
                 own = np.frombuffer(row["vectors"].as_py(), dtype="<f8").reshape(-1, dim)
                 layers = [np.frombuffer(x.as_py(), dtype="<i4") for x in row["layers"]]
                 sizes = [len(x) // (1 if len(own) == 1 else MOST_LINKS) for x in layers]
-                graph = Graph(own, [x.reshape(n, -1) for x, n in zip(layers, sizes, strict=True)])
+                start = np.cumsum(count) - count
+                ranks = np.argsort(np.argsort(ids[start]))  # the ids of a node rise
+                graph = Graph(own, [x.reshape(n, -1) for x, n in zip(layers, sizes, strict=True)], ranks)
                 asked = row["queries"].values
                 names = asked.field("id").to_numpy()
                 few = asked.field("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
-                start = np.cumsum(count) - count
                 for a in range(0, len(few), 256):
                     found, score = graph.search(few[a : a + 256], k + 1)
                     query, place = np.nonzero(found >= 0)

@@ -198,6 +198,24 @@ def test_nearest_vectors(spark):
     assert found >= 0.95 * 600
 
 
+@pytest.mark.parametrize("power", [0, -83, 83, -530])
+def test_nearest_vectors_of_any_length_with_ties(spark, power):
+    # small whole numbers: most scores are shared by many vectors, so ids decide
+    rng = np.random.default_rng(6)
+    ids, vectors = rng.permutation(4000), rng.integers(-2, 3, (4000, 8)).astype(float)
+    table = spark.createDataFrame([(int(i), (x * 2.0**power).tolist()) for i, x in zip(ids, vectors, strict=True)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for x in neighbours.nearest(table, table.where("vec_id % 40 = 0"), k=10).orderBy("rank").collect():
+        got[x.query_id].append(x.vec_id)
+    place, found = np.argsort(ids), 0
+    for q, near in got.items():
+        score = vectors[place] @ vectors[place[q]]
+        assert [*near] == sorted(near, key=lambda i: (-score[i], i))
+        score[q] = -np.inf
+        found += len({*near} & {*np.lexsort((np.arange(4000), -score))[:10].tolist()})
+    assert len(got) == 100 and found >= 0.97 * 1000
+
+
 def test_mix_keeps_documents_and_the_limit(docs, rows):
     mixed = mixing.mix_sources(docs, repeats=1.5).collect()
     assert {(x.doc_id, x.text) for x in mixed} == {(a, b) for a, b, _ in rows}
