@@ -9,7 +9,8 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.operators import baskets, drift, encoding, journeys, labels, patterns, tastes, validate
+from cartsignal.operators import baskets, drift, encoding, journeys, labels, models, patterns, prepare, tastes, validate
+from cartsignal.operators.intent import INTENT_COLUMNS
 from cartsignal.operators.replay import Replay
 from cartsignal.operators.timesplit import history
 from cartsignal.plans.defaults import TARGET_CATEGORY, score_frame, train_frame
@@ -142,3 +143,23 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     actions, base = ShopTables(spark, folder).actions, fresh_dir(spark, "feature_drift")
     (train, names), (score, _) = (drift.pair_feature_counts(actions, x, TARGET_CATEGORY) for x in (train_frame(), score_frame()))
     return drift.stability(materialize(train, f"{base}/train"), materialize(score, f"{base}/score"), names)
+
+
+def tune_pair_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine settings of the logistic pair model, compared by how well they rank the buyers of the last three weekly cutoffs.
+
+    The chosen one is fitted on all cutoffs and saved with its feature order; without any buyers there is nothing to choose.
+    """
+    base, last = fresh_dir(spark, "tuned_pair_model"), train_frame().cutoff.date()
+    pairs = prepare.clean_features(_replay(spark, folder).training_pairs(), INTENT_COLUMNS, -1.0)
+    pairs = materialize(pairs.select("cutoff", "label", *INTENT_COLUMNS), f"{base}/pairs")
+    settings = [(strength, weight) for strength in (0.1, 1.0, 10.0) for weight in (1, 30, 100)]
+    tests = [last - timedelta(weeks=i) for i in (2, 1, 0)]
+    rows = models.replay_settings(pairs, INTENT_COLUMNS, settings, tests, f"{base}/scores")
+    best = models.best_setting(rows)
+    if best is not None:
+        model = models.fit_pair_logistic(pairs, INTENT_COLUMNS, inverse_strength=best[0], positive_weight=float(best[1]))
+        models.save_model(model, f"{base}/model")
+    names = "inverse_strength double, positive_weight int, cutoff date, train_pairs long, train_positives long, test_pairs long"
+    schema = f"{names}, test_positives long, auc double, chosen int"
+    return spark.createDataFrame([(*row, int(row[:2] == best)) for row in rows], schema)
