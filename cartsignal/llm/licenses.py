@@ -33,7 +33,12 @@ _GNU = (
 )
 
 
-def _gnu(name: str, version: str) -> list[str]:
+def _spdx(identifier: str) -> str:
+    """The line that names a licence in source files; identifiers of one word, such as MIT, are too short for a window."""
+    return f"SPDX-License-Identifier: {identifier}"
+
+
+def _gnu(short: str, name: str, version: str) -> list[str]:
     """Notices of a GNU licence: its header for one version or any later one, and sentences that name it."""
     any_later = f"either version {version} of the License, or (at your option) any later version"
     return [
@@ -43,6 +48,7 @@ def _gnu(name: str, version: str) -> list[str]:
         f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation",
         f"licensed under the GNU {name}, version {version}",
         f"licensed under the GNU {name} v{version}",
+        _spdx(f"{short}-{version if '.' in version else version + '.0'}"),
     ]
 
 
@@ -54,12 +60,22 @@ def _named(*names: str) -> list[str]:
 
 #: Usual notices, by the short name of their licence: one, or several wordings.
 NOTICES: dict[str, str | list[str]] = {
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", *_named("Apache License 2.0", "Apache 2.0 license")],
+    "AGPL-3.0": _gnu("AGPL", "Affero General Public License", "3"),
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        *_named("Apache License 2.0", "Apache 2.0 license"),
+        _spdx("Apache-2.0"),
+    ],
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met",
-    "BSD-2-Clause": _named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
-    "BSD-3-Clause": _named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "BSD-2-Clause": [*_named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"), _spdx("BSD-2-Clause")],
+    "BSD-3-Clause": [*_named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"), _spdx("BSD-3-Clause")],
+    "BSL-1.0": [*_named("Boost Software License"), _spdx("BSL-1.0")],
+    "CC0-1.0": [
+        "has waived all copyright and related or neighboring rights to",
+        *_named("CC0 1.0 Universal", "Creative Commons Zero"),
+        _spdx("CC0-1.0"),
+    ],
     "CC-BY-4.0": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY 4.0",
@@ -73,21 +89,22 @@ NOTICES: dict[str, str | list[str]] = {
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "GPL": "under the terms of the GNU General Public License as published by",
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("GPL", "General Public License", "2"),
+    "GPL-3.0": _gnu("GPL", "General Public License", "3"),
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies",
         *_named("ISC License"),
     ],
-    "LGPL-2.1": [*_gnu("Lesser General Public License", "2.1")],
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
-    "MIT": _named("MIT License"),
+    "LGPL-2.1": [*_gnu("LGPL", "Lesser General Public License", "2.1")],
+    "LGPL-3.0": _gnu("LGPL", "Lesser General Public License", "3"),
+    "MIT": [*_named("MIT License"), "The MIT License (MIT) Copyright (c)"],
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files, to deal in the Software without restriction",
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         *_named("Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+        _spdx("MPL-2.0"),
     ],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain",
@@ -146,7 +163,8 @@ def find_notices(
     def contained(own: Column, name: str, notice: set[int]) -> Column:
         part = lambda values: F.size(F.array_intersect(own, longs(values))) / len(values)
         alike = [notice - x for k, x in known if k != name and len(notice & x) >= share * len(notice)]
-        found = part(notice)
+        # the notice's own bands say whether it is worth comparing
+        found = F.when(F.arrays_overlap(own, longs(sorted(notice)[:bands])), part(notice))
         for differs in {frozenset(x) for x in alike if x}:
             found = F.when(part(differs) >= share, found)
         return found

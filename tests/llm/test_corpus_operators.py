@@ -236,6 +236,40 @@ def test_license_notices(spark):
     assert got == {(0, "MIT"), (5, "MIT text"), (7, "CC-BY-NC-4.0")}
 
 
+def test_notices_equal_brute_force(spark):
+    rng = random.Random(9)
+    prose = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    notices = {"A": " ".join(prose(40)), "B": [" ".join(prose(9)), " ".join(prose(300))], "C": " ".join(prose(5))}
+    grams = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    texts, want = [], set()
+    for i in range(400):
+        w = prose(rng.randrange(30))
+        for own in rng.sample([notices["A"], *notices["B"], notices["C"]], 2):
+            own = own.split()
+            w += own[: rng.choice([len(own), int(len(own) * rng.uniform(0.6, 1))])] + prose(3)
+        texts.append((i, " ".join(w)))
+        for name, wordings in notices.items():
+            shares = [len(grams(x.split()) & grams(w)) / len(grams(x.split())) for x in ([wordings] if name != "B" else wordings)]
+            if max(shares) >= 0.8:
+                want.add((i, name, round(max(shares), 9)))
+    got = licenses.find_notices(spark.createDataFrame(texts, "doc_id long, text string"), notices).collect()
+    assert {(x.doc_id, x.license, round(x.contained, 9)) for x in got} == want and len(got) == len(want) > 200
+
+
+def test_short_and_common_notices(spark):
+    texts = {
+        "// SPDX-License-Identifier: Apache-2.0\nimport x": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "The MIT License (MIT)\n\nCopyright (c) 2015 A. Person": "MIT",
+        "To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to Tool.": "CC0-1.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    }
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {(x.doc_id, x.license) for x in licenses.find_notices(docs).collect()}
+    assert got == {*enumerate(texts.values())}
+
+
 def test_license_wordings_and_versions(spark):
     header = (
         "foo is free software; you can redistribute it and/or modify it under the terms of the GNU {0} General Public License as "
