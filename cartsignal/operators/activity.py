@@ -15,8 +15,9 @@ window:
 Plan shape.  Every event belongs to one *cell*: its kind (action and daypart) and
 its bucket, the shortest window that still contains it.  Events are counted per
 (key, cell), which combines map-side, so a hot key costs no more than a cold one.
-A pivot then spreads the cells of a key over columns, one slot per row, and the
-nested windows are sums of neighbouring cells.  Distinct-user measures need no
+The cells that a key has are then gathered in a map, so that only they are shuffled
+and held in memory, and not a row as wide as the result; they are spread over columns
+last, and the nested windows are sums of neighbouring cells.  Distinct-user measures need no
 distinct aggregate: since every window ends at the cutoff, a user is counted once,
 in the bucket of the latest such event.
 """
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.columns import ACTIONS, DAYPARTS, ORDER, daypart, ratio
 from cartsignal.functions.frame import Frame, window_label
-from cartsignal.operators.joins import single_row
+from cartsignal.operators.joins import restrict_to_cohort, single_row
 from cartsignal.operators.timesplit import history
 
 COUNT_FAMILIES = ("counts", "shares", "conversions", "daypart_counts", "daypart_shares")
@@ -67,8 +68,10 @@ def window_counts(rows: DataFrame, keys: Sequence[str], frame: Frame, kinds: Seq
     windows = (*frame.finite_windows, None)
     numbers = range(len(kinds) * len(windows))
     counted = cells[0] if len(cells) == 1 else F.explode(F.array_compact(F.array(*cells)))
-    counts = rows.select(*keys, counted.alias("_cell")).groupBy(*keys).pivot("_cell", list(numbers)).count()
-    counts = counts.fillna(0, subset=[str(i) for i in numbers])
+    counts = rows.select(*keys, counted.alias("_cell")).groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    filled = F.collect_list(F.when(F.col("_cell").isNotNull(), F.struct("_cell", "_n")))
+    counts = counts.groupBy(*keys).agg(F.map_from_entries(filled).alias("_cells"))
+    counts = counts.select(*keys, *[F.coalesce(F.try_element_at("_cells", F.lit(i)), F.lit(0)).alias(str(i)) for i in numbers])
     sums = []
     for i, kind in enumerate(kinds):
         first = i * len(windows)
@@ -224,15 +227,15 @@ PAIR_FAMILIES = ("counts", "shares", "conversions", "daypart_counts", "daypart_s
 
 
 def pair_features(
-    actions: DataFrame, cohort: DataFrame, frame: Frame, families: Sequence[str] = PAIR_FAMILIES
+    actions: DataFrame, cohort: DataFrame, frame: Frame, families: Sequence[str] = PAIR_FAMILIES, by: Sequence[str] = ("user_id",)
 ) -> DataFrame:
     """Count families per (user, item) for users of ``cohort`` (a frame with ``user_id``).
 
     The cohort restriction is a left-semi join, so a user with many cohort rows
-    does not multiply events; items of every category are kept.
+    does not multiply events; items of every category are kept.  With
+    ``by=("user_id", "item_id")`` only the pairs of the cohort are built.
     """
-    users = cohort.select("user_id")
-    events = actions.join(users, "user_id", "left_semi")
+    events = restrict_to_cohort(actions, cohort, list(by))
     return activity_features(events, ["user_id", "item_id"], frame, "pair", families)
 
 
