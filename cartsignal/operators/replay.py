@@ -25,7 +25,7 @@ from cartsignal.operators.intent import (
     select_by_rules,
 )
 from cartsignal.operators.metrics import blended_parts
-from cartsignal.operators.sessions import session_index
+from cartsignal.operators.sessions import sessionize
 
 PAIR = ["cutoff", "user_id", "item_id"]
 
@@ -81,8 +81,7 @@ class Replay:
             count_where(last3 & afternoon).alias("pm_events3"),
             ratio(count_where(last7 & (F.dayofweek("ts") == 6)), count_where(last7)).alias("fri_share7"),
         )
-        week = self._before(7)
-        sessions = week.where(afternoon).select(*PAIR, "ts").join(session_index(week), ["user_id", "ts"])
+        sessions = sessionize(self._before(7).select(*PAIR, "ts")).where(afternoon & F.col("session_id").isNotNull())
         sessions = sessions.groupBy(*PAIR, "session_id").agg(F.max("ts").alias("ts")).groupBy(PAIR)
         sessions = sessions.agg(count_where(last3).alias("pm_sessions3"), F.count(F.lit(1)).alias("pm_sessions7"))
         return counts.join(sessions, PAIR, "left")

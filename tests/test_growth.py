@@ -1,9 +1,10 @@
 """What jobs shuffle and hold in memory follows the rows they need, not the width of their results or copies of the log."""
 
+import re
 from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
-from cartsignal.operators import activity
+from cartsignal.operators import activity, sessions
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 
 START = datetime(2016, 4, 1)
@@ -25,3 +26,11 @@ def test_window_counts_hold_only_the_cells_that_a_pair_has(spark):
     rows = {(r.user_id, r.item_id): (r.pair_view_count_3d, r.pair_order_count_all, r.pair_click_count_all) for r in found.collect()}
     assert rows == {(1, 10): (2, 1, 0), (1, 11): (0, 0, 1)}
     assert "pivotfirst" not in _plan(found).lower()
+
+
+def test_sessions_are_numbered_where_the_events_lie(spark):
+    log = _log(spark, [(1, 10, 0, 1), (1, 10, 0, 1), (1, 11, 30, 1), (1, 10, 61, 1), (1, 10, 130, 1), (2, 10, 5, 1)])
+    found = sessions.sessionize(log)
+    rows = sorted((r.user_id, (r.ts - START).seconds // 60, r.session_id) for r in found.collect())
+    assert rows == [(1, 0, 1), (1, 0, 1), (1, 30, 1), (1, 61, 2), (1, 130, 3), (2, 5, 1)]
+    assert not re.search(r"hashpartitioning\(user_id#\w+, ts#", _plan(found))
