@@ -4,7 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
-from cartsignal.operators import activity, sessions
+from cartsignal.operators import activity, enrich, sessions
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 
 START = datetime(2016, 4, 1)
@@ -34,3 +34,15 @@ def test_sessions_are_numbered_where_the_events_lie(spark):
     rows = sorted((r.user_id, (r.ts - START).seconds // 60, r.session_id) for r in found.collect())
     assert rows == [(1, 0, 1), (1, 0, 1), (1, 30, 1), (1, 61, 2), (1, 130, 3), (2, 5, 1)]
     assert not re.search(r"hashpartitioning\(user_id#\w+, ts#", _plan(found))
+
+
+def test_enriched_events_are_not_shuffled_again_for_their_session(spark):
+    log = _log(spark, [(1, 10, 0, 1), (1, 10, 61, 4)])
+    users = spark.createDataFrame([(1, "26-35岁", 0, 3, None)], "user_id long, age string, sex int, level int, registered date")
+    products = spark.createDataFrame([(10, 1, 2, 3)], "item_id long, a1 int, a2 int, a3 int")
+    reviews = spark.createDataFrame(
+        [(START.date() - timedelta(days=4), 10, 2, 1, 0.5)], "snapshot_date date, item_id long, review_bucket int, has_bad int, bad_rate double"
+    )
+    found = enrich.enrich_events(log, users, products, reviews)
+    assert sorted((r.session_id, r.level, r.a3, r.bad_rate) for r in found.collect()) == [(1, 3, 3, 0.5), (2, 3, 3, 0.5)]
+    assert not re.search(r"hashpartitioning\(user_id#\w+, ts#", _plan(found))
