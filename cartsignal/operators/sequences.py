@@ -10,6 +10,10 @@ cap, so no group is unbounded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -202,31 +206,29 @@ def encode_sequences(sequences: DataFrame, item_vocab: DataFrame, brand_vocab: D
 def pooled_features(encoded: DataFrame, decay: float = 0.9) -> DataFrame:
     """Per user a dense array: the newest step, then the recency-weighted mean of all steps.
 
-    Step ``k`` (0 = newest) has weight ``decay^k``.  Built with explode and
-    aggregation on at most ``seq_len × 10`` rows per user; no Python per row.
+    Step ``k`` (0 = newest) has weight ``decay^k``.  All steps of a user are in one row, so nothing is shuffled: each task adds up
+    the slots of some users at a time.
     """
-    steps = encoded.select("user_id", "step_width", F.posexplode("steps").alias("pos", "s"))
-    w = F.pow(F.lit(decay), F.col("pos"))
-    width = F.col("step_width")
-    onehot = steps.select(
-        "user_id", "step_width", "pos", w.alias("w"), F.explode("s.indices").alias("slot"), F.lit(1.0).alias("v")
-    )
-    gap_rows = steps.select(
-        "user_id", "step_width", "pos", w.alias("w"), F.posexplode("s.gaps").alias("g", "v")
-    ).select("user_id", "step_width", "pos", "w", (width - 2 + F.col("g")).cast("int").alias("slot"), "v")
-    cells = onehot.unionByName(gap_rows)
-    newest = cells.where(F.col("pos") == 0).select("user_id", "step_width", F.col("slot").alias("slot"), F.col("v").alias("val"))
-    mean = cells.select("user_id", "step_width", (width + F.col("slot")).cast("int").alias("slot"), (F.col("w") * F.col("v")).alias("val"))
-    sums = newest.unionByName(mean).groupBy("user_id", "step_width", "slot").agg(F.sum("val").alias("val"))
-    weights = encoded.select(
-        "user_id", ((F.lit(1.0) - F.pow(F.lit(decay), F.col("seq_len"))) / F.lit(1.0 - decay)).alias("_wsum")
-    )
-    per_user = sums.groupBy("user_id", "step_width").agg(F.map_from_entries(F.collect_list(F.struct("slot", "val"))).alias("_m"))
-    joined = per_user.join(weights, "user_id")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col("step_width") * 2 - 1),
-        lambda i: F.when(i < F.col("step_width"), F.coalesce(F.element_at("_m", i), F.lit(0.0))).otherwise(
-            F.coalesce(F.element_at("_m", i), F.lit(0.0)) / F.col("_wsum")
-        ),
-    )
-    return joined.select("user_id", dense.alias("pooled"))
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256)):
+            users, lengths, width = len(part), part.column("seq_len").to_numpy(), part.column("step_width")[0].as_py()
+            first = np.cumsum(lengths) - lengths
+            owner = np.repeat(np.arange(users), lengths)
+            weight = decay ** (np.arange(len(owner)) - first[owner])
+            slots, gaps = (part.column(c).flatten().to_numpy().reshape(len(owner), -1) for c in ("slots", "gaps"))
+            last = width - gaps.shape[1]
+            pooled = np.zeros((users, 2, width))
+            for slot in slots.T:
+                pooled[:, 0] += np.eye(width)[slot[first]]
+                pooled[:, 1] += np.bincount(owner * width + slot, weight, users * width).reshape(users, width)
+            for i, gap in enumerate(gaps.T, last):
+                pooled[:, 0, i] += gap[first]
+                pooled[:, 1, i] += np.bincount(owner, weight * gap, users)
+            pooled[:, 1] /= np.bincount(owner, weight, users)[:, None]
+            ends = np.arange(0, (users + 1) * 2 * width, 2 * width, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("user_id"), pa.ListArray.from_arrays(ends, pooled.ravel())], ["user_id", "pooled"])
+
+    slots, gaps = F.flatten("steps.indices").alias("slots"), F.flatten("steps.gaps").alias("gaps")
+    rows = encoded.where("user_id IS NOT NULL AND seq_len > 0").select("user_id", "seq_len", "step_width", slots, gaps)
+    return rows.mapInArrow(pool, "user_id long, pooled array<double>")

@@ -4,7 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
-from cartsignal.operators import activity, enrich, sessions
+from cartsignal.operators import activity, enrich, sequences, sessions
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 
 START = datetime(2016, 4, 1)
@@ -12,8 +12,8 @@ START = datetime(2016, 4, 1)
 
 def _log(spark, rows):
     """Events from (user, item, minutes after the start, action)."""
-    events = [(user, item, START + timedelta(minutes=minutes), None, action, 8, 1) for user, item, minutes, action in rows]
-    return spark.createDataFrame(events, ACTIONS_SCHEMA)
+    rows = [(user, item, START + timedelta(minutes=minutes), None, action, 8, 1) for user, item, minutes, action in rows]
+    return spark.createDataFrame(rows, ACTIONS_SCHEMA)
 
 
 def _plan(df):
@@ -46,3 +46,12 @@ def test_enriched_events_are_not_shuffled_again_for_their_session(spark):
     found = enrich.enrich_events(log, users, products, reviews)
     assert sorted((r.session_id, r.level, r.a3, r.bad_rate) for r in found.collect()) == [(1, 3, 3, 0.5), (2, 3, 3, 0.5)]
     assert not re.search(r"hashpartitioning\(user_id#\w+, ts#", _plan(found))
+
+
+def test_sequence_vectors_are_pooled_without_a_shuffle(spark):
+    steps = "user_id long, seq_len int, step_width int, steps array<struct<indices: array<int>, gaps: array<double>>>"
+    encoded = spark.createDataFrame([(1, 2, 5, [([0], [0.5, 0.1]), ([2], [0.2, 0.3])]), (2, 1, 5, [([1], [1.0, 0.0])])], steps)
+    found = sequences.pooled_features(encoded, decay=0.5)
+    rows = {r.user_id: [round(x * 6, 9) for x in r.pooled] for r in found.collect()}
+    assert rows == {1: [6, 0, 0, 3, 0.6, 4, 0, 2, 2.4, 1], 2: [0, 6, 0, 6, 0, 0, 6, 0, 6, 0]}
+    assert "Exchange" not in _plan(found)
