@@ -4,7 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
-from cartsignal.operators import activity, enrich, sequences, sessions
+from cartsignal.operators import activity, enrich, metrics, models, sequences, sessions
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 
 START = datetime(2016, 4, 1)
@@ -55,3 +55,12 @@ def test_sequence_vectors_are_pooled_without_a_shuffle(spark):
     rows = {r.user_id: [round(x * 6, 9) for x in r.pooled] for r in found.collect()}
     assert rows == {1: [6, 0, 0, 3, 0.6, 4, 0, 2, 2.4, 1], 2: [0, 6, 0, 6, 0, 0, 6, 0, 6, 0]}
     assert "Exchange" not in _plan(found)
+
+
+def test_equal_pairs_are_learnt_from_as_one(spark):
+    pairs = spark.createDataFrame([(0, 1.0)] * 30 + [(1, 1.0)] * 10 + [(1, 2.0)] * 20, "label int, a double")
+    counted = models.counted_examples(pairs, ["label"], ["a"])
+    assert [tuple(r) for r in counted.collect()] == [(0, 1.0, 30), (1, 1.0, 10), (1, 2.0, 20)]
+    assert models.counted_examples(counted, ["label"], ["a"]).collect() == counted.collect()
+    scored = counted.withColumn("score", counted.a)
+    assert metrics.roc_auc(scored, copies="copies").first() == metrics.roc_auc(pairs.withColumn("score", pairs.a)).first()
