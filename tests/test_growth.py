@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from cartsignal.functions.frame import Frame
 from cartsignal.operators import activity, enrich, metrics, models, sequences, sessions
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
+from cartsignal.streaming import events
 
 START = datetime(2016, 4, 1)
 
@@ -64,3 +65,12 @@ def test_equal_pairs_are_learnt_from_as_one(spark):
     assert models.counted_examples(counted, ["label"], ["a"]).collect() == counted.collect()
     scored = counted.withColumn("score", counted.a)
     assert metrics.roc_auc(scored, copies="copies").first() == metrics.roc_auc(pairs.withColumn("score", pairs.a)).first()
+
+
+def test_tasks_merge_a_users_sessions_before_the_shuffle(spark, tmp_path):
+    _log(spark, [(1, 10, 0, 1), (1, 10, 30, 4), (1, 10, 61, 1), (2, 10, 0, 1)]).write.parquet(f"{tmp_path}/log")
+    query = events.run_session_windows(spark, f"{tmp_path}/log", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert "MergingSessions" in query._jsq.explainInternal(False).rpartition("Exchange")[2]
+    assert spark.conf.get(events.MERGE_FIRST) == "false"
+    found = events.finish_sessions(spark, spark.read.parquet(f"{tmp_path}/log"), f"{tmp_path}/out")
+    assert sorted((r.user_id, r.events, r.orders) for r in found.collect()) == [(1, 1, 0), (1, 2, 1), (2, 1, 0)]
