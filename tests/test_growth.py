@@ -74,3 +74,10 @@ def test_tasks_merge_a_users_sessions_before_the_shuffle(spark, tmp_path):
     assert spark.conf.get(events.MERGE_FIRST) == "false"
     found = events.finish_sessions(spark, spark.read.parquet(f"{tmp_path}/log"), f"{tmp_path}/out")
     assert sorted((r.user_id, r.events, r.orders) for r in found.collect()) == [(1, 1, 0), (1, 2, 1), (2, 1, 0)]
+
+
+def test_pair_features_can_be_built_for_the_listed_pairs_only(spark):
+    log = _log(spark, [(1, 10, 0, 1), (1, 11, 0, 6), (2, 10, 0, 1)])
+    listed = log.where("user_id = 1 AND item_id = 10")
+    found = activity.pair_features(log, listed, Frame.at("2016-04-03", windows=(3,)), ["counts"], by=("user_id", "item_id"))
+    assert [(r.user_id, r.item_id, r.pair_view_count_3d) for r in found.collect()] == [(1, 10, 1)]
