@@ -4,7 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
-from cartsignal.operators import activity, enrich, metrics, models, sequences, sessions
+from cartsignal.operators import activity, enrich, metrics, models, sequences, sessions, users
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 from cartsignal.streaming import events
 
@@ -81,3 +81,12 @@ def test_pair_features_can_be_built_for_the_listed_pairs_only(spark):
     listed = log.where("user_id = 1 AND item_id = 10")
     found = activity.pair_features(log, listed, Frame.at("2016-04-03", windows=(3,)), ["counts"], by=("user_id", "item_id"))
     assert [(r.user_id, r.item_id, r.pair_view_count_3d) for r in found.collect()] == [(1, 10, 1)]
+
+
+def test_wide_tables_take_few_calls_a_column(spark, monkeypatch):
+    log, frame = _log(spark, [(1, 10, 0, 1)]), Frame.at("2016-04-03")
+    client, calls = type(spark.sparkContext._gateway._gateway_client), []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(1) or send(*args, **kwargs))
+    found = users.scope_event_features(log, frame, 8)
+    assert len(calls) < 10 * len(found.columns)
