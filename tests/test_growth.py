@@ -83,6 +83,13 @@ def test_pair_features_can_be_built_for_the_listed_pairs_only(spark):
     assert [(r.user_id, r.item_id, r.pair_view_count_3d) for r in found.collect()] == [(1, 10, 1)]
 
 
+def test_session_features_shuffle_the_log_once(spark):
+    log = _log(spark, [(1, 10, 0, 1), (1, 11, 30, 1), (1, 10, 59, 4), (1, 10, 61, 1), (1, 10, 130, 1), (1, 10, 161, 1), (2, 10, 5, 1)])
+    found = users.scope_session_features(log, Frame.at("2016-04-03", windows=(3,)), 8, ["sessions"])
+    assert {r.user_id: r.user_target_sessions_3d_count for r in found.collect()} == {1: 3, 2: 1}
+    assert len(re.findall(r"hashpartitioning\(user_id#\w+, _hour#", _plan(found).partition("Initial Plan")[0])) == 1
+
+
 def test_wide_tables_take_few_calls_a_column(spark, monkeypatch):
     log, frame = _log(spark, [(1, 10, 0, 1)]), Frame.at("2016-04-03")
     client, calls = type(spark.sparkContext._gateway._gateway_client), []
