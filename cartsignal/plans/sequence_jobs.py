@@ -77,7 +77,8 @@ def _propensity(spark: SparkSession, data: DataFrame, base: str):
 
     def test_auc(model):
         probs = models.sequence_probabilities(model, test).select("user_id", F.col("probs")[1].alias("buy_prob"))
-        scored = probs.join(test.select("user_id", "label"), "user_id")
+        # the curve compares each score with many bounds: it reads stored scores, or the model would run for every comparison
+        scored = materialize(probs.join(test.select("user_id", "label"), "user_id"), fresh_dir(spark, "test_scores"))
         return metrics.roc_auc(scored, "buy_prob", "label").first()["auc"]
 
     model, curve = models.fit_sequence_propensity(train, seed=SEED, evaluate=test_auc)

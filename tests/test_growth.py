@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
 from cartsignal.operators import activity, enrich, metrics, models, sequences, sessions, users
+from cartsignal.plans import sequence_jobs
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 from cartsignal.streaming import events
 
@@ -97,3 +98,12 @@ def test_wide_tables_take_few_calls_a_column(spark, monkeypatch):
     monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(1) or send(*args, **kwargs))
     found = users.scope_event_features(log, frame, 8)
     assert len(calls) < 10 * len(found.columns)
+
+
+def test_scores_are_stored_before_their_curve_is_drawn(spark, tmp_path, monkeypatch):
+    rows = [(u, [float(u % 2), 1.0], u % 2, "train" if u < 20 else "test") for u in range(40)]
+    data = spark.createDataFrame(rows, "user_id long, pooled array<double>, label int, split string")
+    plans, auc = [], metrics.roc_auc
+    monkeypatch.setattr(metrics, "roc_auc", lambda scored, *args: plans.append(_plan(scored)) or auc(scored, *args))
+    sequence_jobs._propensity(spark, data, str(tmp_path))
+    assert len(plans) == 5 and not any("UDF" in plan for plan in plans)
