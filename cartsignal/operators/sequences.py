@@ -1,22 +1,23 @@
 """Newest-first event sequences per user, their time gaps, one-hot encoding and pooled vectors.
 
-Plan shape.  Keeping a user's newest ``n`` events is a two-stage top-n: first per
-(user, salt) with the salt a hash of the row, then per user.  Spark limits each
-map partition's rows per window group before the shuffle, so even a
-crawler-like user holding a large share of all rows reaches the final ranking
-task with at most ``n × salts`` rows.  Sequences are collected only after that
-cap, so no group is unbounded.
+Plan shape.  Spark limits each map partition's rows per window group before the
+shuffle if ``n`` is at most ``GROUP_LIMIT``, so even a crawler-like user holding a
+large share of all rows reaches the ranking task with at most ``n`` rows per task
+before it, and the log is shuffled once.  Longer sequences take a two-stage top-n:
+first per (user, salt) with the salt a hash of the row, then per user.  Sequences
+are collected only after that cap, so no group is unbounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from cartsignal.functions.columns import seconds_between
 from cartsignal.functions.frame import Frame
@@ -26,6 +27,7 @@ from cartsignal.operators.timesplit import history
 EVENT_ORDER = ("ts", "item_id", "action", "module_id", "category", "brand")
 LAST_GAP = 9_999_999
 SALTS = 32
+GROUP_LIMIT = 1000  # Spark's default for spark.sql.optimizer.windowGroupLimitThreshold
 
 STEP_TYPE = StructType(
     [
@@ -47,19 +49,18 @@ def _newest_first() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in EVENT_ORDER]
 
 
-def latest_events(events: DataFrame, n: int = 500, salts: int = SALTS) -> DataFrame:
-    """Each user's ``n`` newest events with ``rank`` 1 for the newest; fully equal rows rank in any order."""
-    cols = events.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))
-    first = Window.partitionBy("user_id", "_salt").orderBy(*_newest_first())
-    stage1 = (
-        events.withColumn("_salt", salt)
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= n)
-        .drop("_r", "_salt")
-    )
+def latest_events(events: DataFrame, n: int = 500, salts: int | None = None) -> DataFrame:
+    """Each user's ``n`` newest events with ``rank`` 1 for the newest; fully equal rows rank in any order.
+
+    ``salts`` splits each user's events for a first cut; by default only if ``n`` is too large for Spark to cut them before the shuffle.
+    """
+    salts = salts or (1 if n <= GROUP_LIMIT else SALTS)
+    if salts > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(salts))
+        first = Window.partitionBy("user_id", "_salt").orderBy(*_newest_first())
+        events = events.withColumn("_salt", salt).withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).drop("_r", "_salt")
     final = Window.partitionBy("user_id").orderBy(*_newest_first())
-    return stage1.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n)
+    return events.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n)
 
 
 def event_gaps(latest: DataFrame, end_ts: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def event_sequences(events: DataFrame, products: DataFrame, n: int = 500) -> Dat
         *[F.lit(0).cast(f.dataType).alias(f.name) for f in STEP_TYPE.fields]
     )
     grouped = rows.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(F.col("rank"), step.alias("s")))).alias("_steps"))
-    real = F.transform("_steps", lambda x: x["s"])
+    real = F.col("_steps.s")
     return grouped.select(
         "user_id",
         F.size("_steps").cast("int").alias("seq_len"),
@@ -127,15 +128,19 @@ A1_VALUES = (-1, 1, 2, 3)
 A23_VALUES = (-1, 1, 2)
 
 
-def _slot(value: Column, values: tuple[int, ...]) -> Column:
-    expr = F.lit(len(values))
-    for i, v in reversed(list(enumerate(values))):
-        expr = F.when(value == v, F.lit(i)).otherwise(expr)
-    return expr
+def _slots(values: pa.Array, known: Sequence[int]) -> np.ndarray:
+    """0-based positions of ``values`` in ``known``, or the length of ``known`` for those that are not there."""
+    return pc.index_in(values.cast("int64"), value_set=pa.array(known, "int64")).fill_null(len(known)).to_numpy()
+
+
+def _module_slots(modules: pa.Array) -> np.ndarray:
+    m = modules.fill_null(-1).to_numpy()
+    return np.where(m == 0, 0, np.where((m >= 1) & (m < 100 * (MODULE_SLOTS - 2)), m // 100 + 1, MODULE_SLOTS - 1))
 
 
-def _module_slot(m: Column) -> Column:
-    return F.when(m == 0, F.lit(0)).when((m >= 1) & (m < 400), F.floor(m / 100).cast("int") + 1).otherwise(F.lit(5))
+def _lists(values: pa.Array, width: int) -> pa.ListArray:
+    """``values`` cut into lists of ``width``."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
 
 
 def block_widths(items: int, brands: int) -> list[tuple[str, int]]:
@@ -161,46 +166,31 @@ def encode_sequences(sequences: DataFrame, item_vocab: DataFrame, brand_vocab: D
     """
     items = single_row(item_vocab.agg(F.sort_array(F.collect_list(F.col("value").cast("long"))).alias("v")))["v"]
     brands = single_row(brand_vocab.agg(F.sort_array(F.collect_list(F.col("value").cast("long"))).alias("v")))["v"]
-    joined = sequences.select(
-        "user_id", "seq_len", F.slice("steps", 1, F.col("seq_len")).alias("_real"), items.alias("_items"), brands.alias("_brands")
-    )
-    ni, nb = F.size("_items"), F.size("_brands")
-
-    def lookup(arr: Column, v: Column, size: Column) -> Column:
-        pos = F.array_position(arr, v.cast("long"))
-        return F.when(pos > 0, (pos - 1).cast("int")).otherwise(size)
-
-    def encode(s: Column) -> Column:
-        off_module = ni + 1
-        off_action = off_module + MODULE_SLOTS
-        off_category = off_action + len(ACTION_VALUES) + 1
-        off_brand = off_category + len(CATEGORY_VALUES) + 1
-        off_a1 = off_brand + nb + 1
-        off_a2 = off_a1 + len(A1_VALUES) + 1
-        off_a3 = off_a2 + len(A23_VALUES) + 1
-        idx = F.array(
-            lookup(F.col("_items"), s["item_id"], ni),
-            off_module + _module_slot(s["module_id"]),
-            off_action + _slot(s["action"], ACTION_VALUES),
-            off_category + _slot(s["category"], CATEGORY_VALUES),
-            off_brand + lookup(F.col("_brands"), s["brand"], nb),
-            off_a1 + _slot(s["a1"], A1_VALUES),
-            off_a2 + _slot(s["a2"], A23_VALUES),
-            off_a3 + _slot(s["a3"], A23_VALUES),
-        ).cast(ArrayType(IntegerType()))
-        gaps = F.array(
-            s["seconds_to_next"].cast("double") / F.lit(float(LAST_GAP)),
-            s["seconds_to_end"].cast("double") / F.lit(float(LAST_GAP)),
-        ).cast(ArrayType(DoubleType()))
-        return F.struct(idx.alias("indices"), gaps.alias("gaps"))
-
-    onehot_width = ni + 1 + MODULE_SLOTS + len(ACTION_VALUES) + 1 + len(CATEGORY_VALUES) + 1 + nb + 1 + 5 + 4 + 4
-    return joined.select(
-        "user_id",
-        "seq_len",
-        (onehot_width + 2).cast("int").alias("step_width"),
-        F.transform("_real", encode).alias("steps"),
-    )
+    real = F.slice("steps", 1, F.col("seq_len")).alias("steps")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256)):
+            vocabularies = [part.column(c)[0].as_py() for c in ("items", "brands")]
+            blocks = block_widths(*map(len, vocabularies))
+            known = dict(zip(("item", "brand"), vocabularies), action=ACTION_VALUES, category=CATEGORY_VALUES, a1=A1_VALUES, a2=A23_VALUES, a3=A23_VALUES)
+            steps = part.column("steps").flatten()
+            slots, width = [], 0
+            for name, size in blocks:
+                values = steps.field("item_id" if name == "item" else "module_id" if name == "module" else name)
+                slots.append(width + (_module_slots(values) if name == "module" else _slots(values, known[name])))
+                width += size
+            gaps = [steps.field(c).cast("float64").to_numpy(zero_copy_only=False) / LAST_GAP for c in ("seconds_to_next", "seconds_to_end")]
+            indices = _lists(pa.array(np.column_stack(slots).ravel(), "int32"), len(slots))
+            gaps = _lists(pa.array(np.column_stack(gaps).ravel(), from_pandas=True), len(gaps))
+            ends = np.append(0, np.cumsum(part.column("seq_len").to_numpy())).astype(np.int32)
+            encoded = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([indices, gaps], ["indices", "gaps"]))
+            widths = pa.array(np.full(len(part), width + 2), "int32")
+            yield pa.RecordBatch.from_arrays(
+                [part.column("user_id"), part.column("seq_len"), widths, encoded], ["user_id", "seq_len", "step_width", "steps"]
+            )
+
+    rows = sequences.select("user_id", "seq_len", real, items.alias("items"), brands.alias("brands"))
+    return rows.mapInArrow(encode, "user_id long, seq_len int, step_width int, steps array<struct<indices: array<int>, gaps: array<double>>>")
 
 
 def pooled_features(encoded: DataFrame, decay: float = 0.9) -> DataFrame:
@@ -216,7 +206,8 @@ def pooled_features(encoded: DataFrame, decay: float = 0.9) -> DataFrame:
             first = np.cumsum(lengths) - lengths
             owner = np.repeat(np.arange(users), lengths)
             weight = decay ** (np.arange(len(owner)) - first[owner])
-            slots, gaps = (part.column(c).flatten().to_numpy().reshape(len(owner), -1) for c in ("slots", "gaps"))
+            steps = part.column("steps").flatten()
+            slots, gaps = (steps.field(c).flatten().to_numpy(zero_copy_only=False).reshape(len(owner), -1) for c in ("indices", "gaps"))
             last = width - gaps.shape[1]
             pooled = np.zeros((users, 2, width))
             for slot in slots.T:
@@ -229,6 +220,5 @@ def pooled_features(encoded: DataFrame, decay: float = 0.9) -> DataFrame:
             ends = np.arange(0, (users + 1) * 2 * width, 2 * width, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([part.column("user_id"), pa.ListArray.from_arrays(ends, pooled.ravel())], ["user_id", "pooled"])
 
-    slots, gaps = F.flatten("steps.indices").alias("slots"), F.flatten("steps.gaps").alias("gaps")
-    rows = encoded.where("user_id IS NOT NULL AND seq_len > 0").select("user_id", "seq_len", "step_width", slots, gaps)
+    rows = encoded.where("user_id IS NOT NULL AND seq_len > 0").select("user_id", "seq_len", "step_width", "steps")
     return rows.mapInArrow(pool, "user_id long, pooled array<double>")

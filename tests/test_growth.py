@@ -107,3 +107,23 @@ def test_scores_are_stored_before_their_curve_is_drawn(spark, tmp_path, monkeypa
     monkeypatch.setattr(metrics, "roc_auc", lambda scored, *args: plans.append(_plan(scored)) or auc(scored, *args))
     sequence_jobs._propensity(spark, data, str(tmp_path))
     assert len(plans) == 5 and not any("UDF" in plan for plan in plans)
+
+
+def test_newest_events_are_found_with_one_shuffle(spark):
+    log = _log(spark, [(1, item, item, 1) for item in range(9)] + [(2, 10, 0, 1)])
+    found = sequences.latest_events(log, 3)
+    assert sorted((r.user_id, r.rank, r.item_id) for r in found.collect()) == [(1, 1, 8), (1, 2, 7), (1, 3, 6), (2, 1, 10)]
+    plan = _plan(found).partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
+def test_steps_are_encoded_in_batches(spark):
+    step = (20, 150, 6, 8, None, 3, 0, -1, sequences.LAST_GAP, 0)
+    schema = f"user_id long, seq_len int, steps array<{sequences.STEP_TYPE.simpleString()}>"
+    known = spark.createDataFrame([(1, 1, [step]), (2, 1, [(30, 400, 9, 4, 5, -1, 1, 2, 0, None)])], schema)
+    items, brands = (spark.createDataFrame([(x, 0) for x in values], "value long, index int") for values in ([10, 20], [5]))
+    found = sequences.encode_sequences(known, items, brands)
+    rows = {r.user_id: (r.step_width, r.steps[0].indices, r.steps[0].gaps) for r in found.collect()}
+    assert rows[1] == (40, [1, 5, 14, 20, 24, 28, 33, 34], [1.0, 0.0])
+    assert rows[2] == (40, [2, 8, 15, 16, 23, 25, 31, 36], [0.0, None])
+    assert "MapInArrow" in _plan(found)
