@@ -6,7 +6,7 @@ number of cutoffs adds rows to the results and no passes over the log.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +41,15 @@ class Replay:
         self.actions, self.users, self.target, self.horizon = actions, users, target, horizon_days
         self.cutoffs = [ntz(x.strftime(TS_FORMAT)) for x in sorted(cutoffs)]
 
+    def _at_cutoffs(self, events: DataFrame, near: Callable[[Column], Column]) -> DataFrame:
+        """Each of ``events`` once for every ``cutoff`` that it is ``near``; plain comparisons are compiled, a filter of an array is not."""
+        found = F.array(*[F.when(near(c), c) for c in self.cutoffs])
+        return events.select("*", F.explode(found).alias("cutoff")).where("cutoff IS NOT NULL")
+
     def _before(self, days: int) -> DataFrame:
         """The events of the ``days`` before each ``cutoff``; one event can precede several."""
-        near = F.filter(F.array(*self.cutoffs), lambda c: (F.col("ts") < c) & (F.col("ts") >= c - _days(days)))
         bounded = self.actions.where((F.col("ts") < self.cutoffs[-1]) & (F.col("ts") >= self.cutoffs[0] - _days(days)))
-        return bounded.select("*", F.explode(near).alias("cutoff"))
+        return self._at_cutoffs(bounded, lambda c: (F.col("ts") < c) & (F.col("ts") >= c - _days(days)))
 
     def touched(self) -> DataFrame:
         """Per cutoff, the target items that each user acted on before, with the number of ``events``."""
@@ -105,9 +109,9 @@ class Replay:
 
     def bought(self) -> DataFrame:
         """The pairs ordered in the target category within the horizon after each cutoff."""
-        later = F.filter(F.array(*self.cutoffs), lambda c: (F.col("ts") >= c) & (F.col("ts") < c + _days(self.horizon)))
         orders = self.actions.where((F.col("action") == ORDER) & (F.col("category") == self.target))
-        return orders.select("user_id", "item_id", F.explode(later).alias("cutoff")).select(PAIR).distinct()
+        later = self._at_cutoffs(orders, lambda c: (F.col("ts") >= c) & (F.col("ts") < c + _days(self.horizon)))
+        return later.select(PAIR).distinct()
 
     def training_pairs(self, days: int = 16) -> DataFrame:
         """Per cutoff, the target pairs active in the ``days`` before it, with their intent measures and whether they were bought."""

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from cartsignal.functions.frame import Frame
 from cartsignal.operators import activity, enrich, metrics, models, sequences, sessions, users
+from cartsignal.operators.replay import Replay
 from cartsignal.plans import sequence_jobs
 from cartsignal.sources.schemas import ACTIONS_SCHEMA
 from cartsignal.streaming import events
@@ -127,3 +128,12 @@ def test_steps_are_encoded_in_batches(spark):
     assert rows[1] == (40, [1, 5, 14, 20, 24, 28, 33, 34], [1.0, 0.0])
     assert rows[2] == (40, [2, 8, 15, 16, 23, 25, 31, 36], [0.0, None])
     assert "MapInArrow" in _plan(found)
+
+
+def test_events_are_dealt_to_cutoffs_by_compiled_comparisons(spark):
+    log = _log(spark, [(1, 10, 0, 1), (1, 11, 3 * 24 * 60, 4), (2, 10, 9 * 24 * 60, 4)])
+    replay = Replay(log, None, [START + timedelta(days=x) for x in (2, 4)], 8)
+    found = replay._before(3)
+    assert sorted((r.item_id, (r.cutoff - START).days) for r in found.collect()) == [(10, 2), (11, 4)]
+    assert sorted((r.item_id, (r.cutoff - START).days) for r in replay.bought().collect()) == [(11, 2)]
+    assert "lambdafunction" not in _plan(found) + _plan(replay.bought())
