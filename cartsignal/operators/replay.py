@@ -51,6 +51,11 @@ class Replay:
         bounded = self.actions.where((F.col("ts") < self.cutoffs[-1]) & (F.col("ts") >= self.cutoffs[0] - _days(days)))
         return self._at_cutoffs(bounded, lambda c: (F.col("ts") < c) & (F.col("ts") >= c - _days(days)))
 
+    def _within(self, days: int) -> Column:
+        """Whether an event lies in the ``days`` before its row's ``cutoff``; the bound is looked up, as calendar arithmetic on every row is slow."""
+        bounds = [F.when(F.col("cutoff") == c, c - _days(days)) for c in self.cutoffs]
+        return F.col("ts") >= F.coalesce(*bounds)
+
     def touched(self) -> DataFrame:
         """Per cutoff, the target items that each user acted on before, with the number of ``events``."""
         mine = self.actions.where((F.col("ts") < self.cutoffs[-1]) & (F.col("category") == self.target))
@@ -60,7 +65,7 @@ class Replay:
 
     def rule_users(self, touched: DataFrame) -> DataFrame:
         """``cutoff`` and ``user_id`` of the users whom the default purchase rule picks."""
-        action, last5 = F.col("action"), F.col("ts") >= F.col("cutoff") - _days(5)
+        action, last5 = F.col("action"), self._within(5)
         recent = self._before(6).where(F.col("category") == self.target).groupBy("cutoff", "user_id").agg(
             count_where(last5 & (action == CART)).alias("carts5"),
             count_where(last5 & (action == FOLLOW)).alias("follows5"),
@@ -77,8 +82,7 @@ class Replay:
 
     def intent_measures(self) -> DataFrame:
         """The recent-intent measures of each pair with events in the 15 days before a cutoff."""
-        ts, cutoff = F.col("ts"), F.col("cutoff")
-        last3, last7, afternoon = ts >= cutoff - _days(3), ts >= cutoff - _days(7), F.hour("ts").between(13, 18)
+        last3, last7, afternoon = self._within(3), self._within(7), F.hour("ts").between(13, 18)
         counts = self._before(15).groupBy(PAIR).agg(
             count_where(F.col("action") == FOLLOW).alias("follows15"),
             count_where(last3).alias("events3"),

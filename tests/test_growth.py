@@ -137,3 +137,10 @@ def test_events_are_dealt_to_cutoffs_by_compiled_comparisons(spark):
     assert sorted((r.item_id, (r.cutoff - START).days) for r in found.collect()) == [(10, 2), (11, 4)]
     assert sorted((r.item_id, (r.cutoff - START).days) for r in replay.bought().collect()) == [(11, 2)]
     assert "lambdafunction" not in _plan(found) + _plan(replay.bought())
+
+
+def test_bounds_before_a_cutoff_are_no_calendar_arithmetic_per_row(spark):
+    log = _log(spark, [(1, 10, 0, 1), (1, 10, 2 * 24 * 60, 1), (1, 10, 4 * 24 * 60, 1)])
+    found = Replay(log, None, [START + timedelta(days=x) for x in (4, 6)], 8).intent_measures()
+    assert sorted(((r.cutoff - START).days, r.events3) for r in found.collect()) == [(4, 1), (6, 1)]
+    assert not re.search(r"cutoff#\w+ [-+] INTERVAL", _plan(found))
