@@ -69,6 +69,17 @@ def test_equal_pairs_are_learnt_from_as_one(spark):
     assert metrics.roc_auc(scored, copies="copies").first() == metrics.roc_auc(pairs.withColumn("score", pairs.a)).first()
 
 
+def test_boosted_trees_pass_over_equal_pairs_once(spark, monkeypatch):
+    pairs = spark.range(600).selectExpr("int(id % 3 = 0 AND id >= 60) AS label", "double(id % 6) AS a")
+    learnt, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: learnt.append(rows.count()) or fit(self, rows))
+    model = models.fit_pair_gbt(pairs, ["a"], trees=3, depth=2)
+    assert learnt == [8]
+    # the 180 buyers outweigh the 20 other pairs with the same measure, though these are one row each
+    found = models.positive_probability(model, pairs.select("a").distinct(), ["a"]).collect()
+    assert {r.a for r in found if r.prediction == 1} == {0.0, 3.0}
+
+
 def test_tasks_merge_a_users_sessions_before_the_shuffle(spark, tmp_path):
     _log(spark, [(1, 10, 0, 1), (1, 10, 30, 4), (1, 10, 61, 1), (2, 10, 0, 1)]).write.parquet(f"{tmp_path}/log")
     query = events.run_session_windows(spark, f"{tmp_path}/log", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
